@@ -1,0 +1,54 @@
+"""Comparison of a Spark job's rows with its reference SQL run in DuckDB."""
+
+from __future__ import annotations
+
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ["train_titles", "test_titles", "model_scores", "fit_runs", "epoch_log", "landed_files",
+          "stop_lines", "vector_lines", "lemma_forms"]
+
+
+def duck(base: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(base, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def norm(v, places: int = 6):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, places) + 0.0
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x, places) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x, places)) for k, x in v.items()))
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def spark_rows(df, columns):
+    return [tuple(norm(r[c]) for c in columns) for r in df.collect()]
+
+
+def duck_rows(con, sql, columns):
+    rel = con.sql(sql)
+    names = rel.columns
+    idx = [names.index(c) for c in columns]
+    return [tuple(norm(row[i]) for i in idx) for row in rel.fetchall()]
+
+
+def diff(a, b, limit: int = 5):
+    ca, cb = Counter(a), Counter(b)
+    only_a = list((ca - cb).elements())[:limit]
+    only_b = list((cb - ca).elements())[:limit]
+    return only_a, only_b

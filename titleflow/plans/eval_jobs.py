@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from titleflow.operators import evaluate
 from titleflow.plans.common import SMOOTHING, classes, table
+from titleflow.plans.sql_fragments import CLASSES as _CLASSES
+from titleflow.plans.sql_fragments import KEPT as _KEPT
 
 
 def _evaluated(spark: SparkSession, base: str):
@@ -73,3 +75,106 @@ def evaluate_model_scores(spark: SparkSession, base: str, out: str | None = None
         metrics.write.mode("overwrite").parquet(f"{out}/metrics")
         evaluate.classification_report(ev, cls).write.mode("overwrite").parquet(f"{out}/report")
     return metrics
+
+
+# Reference SQL (DuckDB) for the jobs above. It expands every evaluated row
+# over all K classes (the dense form the jobs avoid), which is feasible at
+# test scale and states the definitions directly.
+_GRID = (
+    f"WITH c AS ({_CLASSES}), kk AS (SELECT count(*)::DOUBLE AS k FROM c), "
+    f"lab AS (SELECT DISTINCT ON (t.index) t.index, t.language, t.label_quality, c.class_idx AS true_idx, "
+    f"CASE WHEN c.class_idx IS NULL THEN NULL WHEN t.label_quality = 'reliable' THEN 1.0 ELSE 1 - 0.7 + 0.7 / kk.k END AS hot, "
+    f"CASE WHEN t.label_quality = 'reliable' THEN 0.0 ELSE 0.7 / kk.k END AS off "
+    f"FROM train_titles t CROSS JOIN kk LEFT JOIN c ON c.category = t.category WHERE t.{_KEPT}), "
+    f"sc AS (SELECT s.index, c.class_idx, s.p FROM (SELECT DISTINCT * FROM model_scores) s JOIN c USING (category)), "
+    f"ev AS (SELECT * FROM lab WHERE index IN (SELECT index FROM sc)), "
+    f"g AS (SELECT ev.*, c.class_idx, coalesce(sc.p, 0.0) AS p, "
+    f"CASE WHEN c.class_idx = ev.true_idx THEN ev.hot ELSE ev.off END AS y "
+    f"FROM ev CROSS JOIN c LEFT JOIN sc ON sc.index = ev.index AND sc.class_idx = c.class_idx), "
+    f"tot AS (SELECT index, sum(p) AS sp FROM g GROUP BY index), "
+    f"per AS (SELECT g.index, any_value(language) AS language, any_value(label_quality) AS label_quality, "
+    f"any_value(true_idx) AS true_idx, "
+    f"arg_max(class_idx, p * 1e6 - class_idx * 1e-9) AS pred_idx_approx, "
+    f"max(p) AS pred_p, "
+    f"arg_max(class_idx, y * 1e6 - class_idx * 1e-9) AS label_idx_approx, "
+    f"sum(round_even(least(greatest(y * p, 0), 1), 0)) AS tp, sum(round_even(least(greatest(y, 0), 1), 0)) AS pos, "
+    f"sum(round_even(least(greatest(p, 0), 1), 0)) AS pp, "
+    f"-sum(y * ln(least(greatest(p / tot.sp, 1e-7), 1 - 1e-7))) AS loss "
+    f"FROM g JOIN tot USING (index) GROUP BY g.index), "
+    f"best AS (SELECT index, min(class_idx) FILTER (WHERE p = mp) AS pred_idx, "
+    f"min(class_idx) FILTER (WHERE y = my) AS label_idx FROM "
+    f"(SELECT index, class_idx, p, y, max(p) OVER (PARTITION BY index) AS mp, max(y) OVER (PARTITION BY index) AS my FROM g) "
+    f"GROUP BY index), "
+    f"e AS (SELECT per.*, best.pred_idx, best.label_idx, (best.pred_idx = best.label_idx)::INT AS correct "
+    f"FROM per JOIN best USING (index)) "
+)
+
+ARGMAX_PREDICTIONS_SQL = _GRID + (
+    f"SELECT e.index, e.pred_idx::INT AS class_idx, c.category, e.pred_p AS p, e.true_idx::INT AS true_idx "
+    f"FROM e JOIN c ON c.class_idx = e.pred_idx"
+)
+
+THRESHOLD_PRF_SQL = _GRID + (
+    "SELECT tp::BIGINT AS tp, pos::BIGINT AS pos, pp::BIGINT AS pp, precision, recall, "
+    "2 * precision * recall / (precision + recall + 1e-7) AS f1 FROM "
+    "(SELECT *, tp / (pp + 1e-7) AS precision, tp / (pos + 1e-7) AS recall FROM "
+    "(SELECT sum(tp) AS tp, sum(pos) AS pos, sum(pp) AS pp FROM e))"
+)
+
+CROSS_ENTROPY_SQL = _GRID + "SELECT count(*) AS rows, avg(loss) AS loss FROM e"
+
+ACCURACY_SQL = _GRID + "SELECT count(*) AS rows, sum(correct)::BIGINT AS correct, sum(correct) / count(*) AS accuracy FROM e"
+
+BATCH_METRICS_SQL = _GRID + (
+    ", b AS (SELECT (row_number() OVER (ORDER BY index) - 1) // 50 AS batch, * FROM e), "
+    "pb AS (SELECT batch, count(*) AS rows, avg(loss) AS loss, avg(correct) AS accuracy, "
+    "sum(tp) / (sum(pp) + 1e-7) AS pr, sum(tp) / (sum(pos) + 1e-7) AS rc FROM b GROUP BY batch), "
+    "w AS (SELECT sum(loss * rows) / sum(rows) AS loss, sum(accuracy * rows) / sum(rows) AS accuracy, "
+    "sum(2 * pr * rc / (pr + rc + 1e-7) * rows) / sum(rows) AS f1 FROM pb) "
+    "SELECT 'loss' AS metric, loss AS value FROM w UNION ALL SELECT 'accuracy', accuracy FROM w "
+    "UNION ALL SELECT 'f1', f1 FROM w"
+)
+
+CLASSIFICATION_REPORT_SQL = _GRID + (
+    ", k AS (SELECT * FROM e WHERE true_idx IS NOT NULL), "
+    "cls AS (SELECT true_idx AS cl FROM k UNION SELECT pred_idx FROM k), "
+    "pc AS (SELECT cl, (SELECT count(*) FROM k WHERE true_idx = cl) AS support, "
+    "(SELECT count(*) FROM k WHERE pred_idx = cl) AS predicted, "
+    "(SELECT count(*) FROM k WHERE pred_idx = cl AND true_idx = cl) AS correct FROM cls), "
+    "m AS (SELECT cl, support, correct, CASE WHEN predicted > 0 THEN correct / predicted ELSE 0.0 END AS precision, "
+    "CASE WHEN support > 0 THEN correct / support ELSE 0.0 END AS recall FROM pc), "
+    "f AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1 FROM m) "
+    "SELECT c.category AS label, precision, recall, f1, support::BIGINT AS support FROM f JOIN c ON c.class_idx = f.cl "
+    "UNION ALL SELECT 'accuracy', sum(correct) / sum(support), sum(correct) / sum(support), sum(correct) / sum(support), "
+    "sum(support)::BIGINT FROM f "
+    "UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM f "
+    "UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support), "
+    "sum(f1 * support) / sum(support), sum(support)::BIGINT FROM f"
+)
+
+CONFUSION_PAIRS_SQL = _GRID + (
+    "SELECT ct.category AS true_category, cp.category AS predicted_category, count(*) AS rows "
+    "FROM e JOIN c ct ON ct.class_idx = e.true_idx JOIN c cp ON cp.class_idx = e.pred_idx "
+    "WHERE e.true_idx <> e.pred_idx GROUP BY 1, 2 ORDER BY rows DESC, 1, 2 LIMIT 100"
+)
+
+SCORE_CALIBRATION_SQL = _GRID + (
+    "SELECT least(9, floor(pred_p * 10))::INT AS bin, count(*) AS rows, avg(pred_p) AS mean_p, "
+    "avg((pred_idx = true_idx)::DOUBLE) AS accuracy FROM e WHERE true_idx IS NOT NULL GROUP BY 1"
+)
+
+METRICS_BY_SEGMENT_SQL = _GRID + (
+    ", s AS (SELECT 'language' AS dimension, language AS segment, * FROM e UNION ALL "
+    "SELECT 'quality', CASE WHEN label_quality = 'reliable' THEN 'reliable' ELSE 'other' END, * FROM e) "
+    "SELECT dimension, segment, count(*) AS rows, avg(correct) AS accuracy, "
+    "2 * (sum(tp) / (sum(pp) + 1e-7)) * (sum(tp) / (sum(pos) + 1e-7)) / "
+    "((sum(tp) / (sum(pp) + 1e-7)) + (sum(tp) / (sum(pos) + 1e-7)) + 1e-7) AS f1 FROM s GROUP BY 1, 2"
+)
+
+EVALUATE_MODEL_SCORES_SQL = _GRID + (
+    ", a AS (SELECT avg(loss) AS loss, avg(correct) AS accuracy, sum(tp) / (sum(pp) + 1e-7) AS precision, "
+    "sum(tp) / (sum(pos) + 1e-7) AS recall FROM e) "
+    "SELECT 'loss' AS metric, loss AS value FROM a UNION ALL SELECT 'accuracy', accuracy FROM a "
+    "UNION ALL SELECT 'precision', precision FROM a UNION ALL SELECT 'recall', recall FROM a "
+    "UNION ALL SELECT 'f1', 2 * precision * recall / (precision + recall + 1e-7) FROM a"
+)

@@ -53,3 +53,44 @@ def stage_keys(spark: SparkSession, base: str) -> DataFrame:
 def run_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     """Best validation F1 per model kind and smoothing value."""
     return runs.run_leaderboard(params_json(spark, base), table(spark, base, "fit_runs"), best_epoch(spark, base))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+EPOCH_HISTORY_SQL = (
+    "SELECT run_id, epoch, loss, val_loss, val_f1, logged_at FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY run_id, epoch ORDER BY logged_at DESC, "
+    "CASE WHEN val_f1::VARCHAR LIKE '%nan%' OR val_f1 IS NULL THEN '-infinity'::DOUBLE ELSE val_f1 END DESC) AS rn "
+    "FROM epoch_log) WHERE rn = 1"
+)
+
+_IMPROVE = (
+    f"WITH h AS ({EPOCH_HISTORY_SQL}), v AS (SELECT *, CASE WHEN val_f1::VARCHAR NOT LIKE '%nan%' THEN val_f1 END AS f FROM h), "
+    "p AS (SELECT *, max(f) OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM v), "
+    "i AS (SELECT *, coalesce(f IS NOT NULL AND (prev IS NULL OR f > prev), false) AS improved FROM p), "
+    "l AS (SELECT *, coalesce(max(CASE WHEN improved THEN epoch END) OVER (PARTITION BY run_id ORDER BY epoch "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), -1) AS last_imp FROM i), "
+    "s AS (SELECT run_id, min(CASE WHEN epoch - last_imp >= 3 THEN epoch END)::INT AS stop_epoch FROM l GROUP BY run_id) "
+)
+
+EARLY_STOP_SQL = _IMPROVE + "SELECT run_id, stop_epoch FROM s"
+
+BEST_EPOCH_SQL = _IMPROVE + (
+    ", u AS (SELECT v.* FROM v JOIN s USING (run_id) WHERE s.stop_epoch IS NULL OR v.epoch <= s.stop_epoch) "
+    ", b AS (SELECT run_id, arg_min(epoch, -f * 1e6 + epoch * 1e-9) AS e FROM u WHERE f IS NOT NULL GROUP BY run_id), "
+    "bb AS (SELECT u.run_id, min(u.epoch) AS best_epoch FROM u JOIN (SELECT run_id, max(f) AS mf FROM u GROUP BY run_id) m "
+    "ON m.run_id = u.run_id AND u.f = m.mf GROUP BY u.run_id) "
+    "SELECT r.run_id, bb.best_epoch::INT AS best_epoch, (SELECT max(f) FROM u WHERE u.run_id = r.run_id) AS best_f1 "
+    "FROM (SELECT DISTINCT run_id FROM h) r LEFT JOIN bb USING (run_id)"
+)
+
+LOSS_SERIES_SQL = (
+    f"WITH h AS ({EPOCH_HISTORY_SQL}), l AS (SELECT * FROM h WHERE epoch > (SELECT min(epoch) FROM h h2 WHERE h2.run_id = h.run_id)) "
+    "SELECT run_id, epoch, 'loss' AS series, loss AS value FROM l UNION ALL "
+    "SELECT run_id, epoch, 'val_loss', val_loss FROM l"
+)
+
+RUN_RESTARTS_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM epoch_log), r AS (SELECT run_id, epoch FROM d GROUP BY run_id, epoch "
+    "HAVING count(*) >= 2) SELECT r.run_id, count(*) AS relogged, min(epoch)::INT AS first_relogged, "
+    "any_value(f.status) AS status FROM r LEFT JOIN fit_runs f USING (run_id) GROUP BY r.run_id"
+)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from titleflow.operators import labels, sampling, titles
 from titleflow.plans.common import SEED, SMOOTHING, VAL_SIZE, classes, table
+from titleflow.plans.sql_fragments import CLASSES as _CLASSES
+from titleflow.plans.sql_fragments import KEPT as _KEPT
 
 RAW_COLUMNS = ["index", "title", "language", "category", "label_quality"]
 
@@ -78,3 +80,64 @@ def profile_table(spark: SparkSession, base: str) -> DataFrame:
     star = F.struct(F.lit("*").alias("column"), F.col("__rows").alias("rows"), F.col("__rows").alias("non_null"),
                     F.lit(None).cast("string").alias("type"))
     return agg.select(F.inline(F.array(*per_col, star)))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+CLASS_DIMENSION_SQL = _CLASSES
+
+ONE_HOT_LABELS_SQL = (
+    f"SELECT t.index, c.class_idx, 1.0::DOUBLE AS y FROM train_titles t JOIN ({_CLASSES}) c "
+    f"ON c.category = t.category WHERE t.{_KEPT}"
+)
+
+SMOOTH_LABELS_SQL = (
+    f"WITH c AS ({_CLASSES}), k AS (SELECT count(*)::DOUBLE AS k FROM c) "
+    f"SELECT t.index, c.class_idx, "
+    f"CASE WHEN c.class_idx IS NULL THEN NULL WHEN t.label_quality = 'reliable' THEN 1.0 "
+    f"ELSE 1 - 0.7 + 0.7 / k.k END AS hot, "
+    f"CASE WHEN t.label_quality = 'reliable' THEN 0.0 ELSE 0.7 / k.k END AS off "
+    f"FROM train_titles t CROSS JOIN k LEFT JOIN c ON c.category = t.category WHERE t.{_KEPT}"
+)
+
+CLASS_WEIGHTS_SQL = (
+    f"WITH per AS (SELECT category, count(*) AS n_c FROM train_titles WHERE {_KEPT} AND category IS NOT NULL "
+    f"GROUP BY category), tot AS (SELECT sum(n_c) AS n, count(*) AS k FROM per) "
+    f"SELECT c.class_idx, per.category, tot.n / (tot.k * per.n_c) AS weight FROM per CROSS JOIN tot "
+    f"JOIN ({_CLASSES}) c ON c.category = per.category"
+)
+
+RELIABLE_SHARE_SQL = (
+    f"SELECT coalesce(language, 'all') AS language, count(*) AS rows, "
+    f"count(*) FILTER (WHERE label_quality = 'reliable') AS reliable, "
+    f"count(*) FILTER (WHERE label_quality = 'reliable') / count(*) AS share "
+    f"FROM train_titles WHERE {_KEPT} GROUP BY ROLLUP (language)"
+)
+
+LANGUAGE_CATEGORY_MIX_SQL = (
+    f"SELECT language, category, count(*) AS rows, count(*) FILTER (WHERE label_quality = 'reliable') AS reliable, "
+    f"count(*) / sum(count(*)) OVER (PARTITION BY language) AS share "
+    f"FROM train_titles WHERE {_KEPT} GROUP BY language, category"
+)
+
+HOURLY_LISTINGS_SQL = (
+    f"SELECT date_trunc('hour', listed_at) AS hour, language, count(*) AS rows, "
+    f"count(*) FILTER (WHERE label_quality = 'reliable') AS reliable "
+    f"FROM train_titles WHERE {_KEPT} GROUP BY 1, 2"
+)
+
+PREVIEW_ROWS_SQL = (
+    f"SELECT index, title, language, category, label_quality FROM train_titles WHERE {_KEPT} "
+    f"ORDER BY index LIMIT 5"
+)
+
+PROFILE_TABLE_SQL = (
+    "SELECT * FROM (VALUES "
+    "('index', (SELECT count(*) FROM train_titles), (SELECT count(index) FROM train_titles), 'bigint'), "
+    "('title', (SELECT count(*) FROM train_titles), (SELECT count(title) FROM train_titles), 'string'), "
+    "('language', (SELECT count(*) FROM train_titles), (SELECT count(language) FROM train_titles), 'string'), "
+    "('category', (SELECT count(*) FROM train_titles), (SELECT count(category) FROM train_titles), 'string'), "
+    "('label_quality', (SELECT count(*) FROM train_titles), (SELECT count(label_quality) FROM train_titles), 'string'), "
+    "('listed_at', (SELECT count(*) FROM train_titles), (SELECT count(listed_at) FROM train_titles), 'timestamp'), "
+    "('*', (SELECT count(*) FROM train_titles), (SELECT count(*) FROM train_titles), NULL)"
+    ') AS t("column", rows, non_null, type)'
+)

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from titleflow.functions import text
 from titleflow.operators import titles
 from titleflow.plans.common import clean_test, clean_train, stops, table
+from titleflow.plans.sql_fragments import CLEAN_TEST as _CLEAN_TEST
+from titleflow.plans.sql_fragments import CLEAN_TRAIN as _CLEAN_TRAIN
+from titleflow.plans.sql_fragments import KEPT as _KEPT
+from titleflow.plans.sql_fragments import STOP_WORDS as _STOP_WORDS
+from titleflow.plans.sql_fragments import comments as _comments
+from titleflow.plans.sql_fragments import fold as _fold
+from titleflow.plans.sql_fragments import letters as _letters
+from titleflow.plans.sql_fragments import tokens as _tokens
+from titleflow.plans.sql_fragments import words as _words
 
 
 def clean_titles(spark: SparkSession, base: str) -> DataFrame:
@@ -156,3 +165,85 @@ def label_conflicts(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.countDistinct("category").alias("categories"),
         F.countDistinct(reliable_cat).alias("reliable_categories"))
     return out.where(F.col("categories") >= 2)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+CLEAN_TITLES_SQL = f"SELECT index, language, title_clean FROM ({_CLEAN_TRAIN})"
+
+STRIP_COMMENTS_SQL = f"SELECT index, {_comments('lower(title)')} AS title_out FROM train_titles WHERE title IS NOT NULL"
+
+LETTERS_ONLY_SQL = f"SELECT index, {_letters('title')} AS out FROM train_titles WHERE title IS NOT NULL"
+
+FOLD_ACCENTS_SQL = f"SELECT index, {_fold('lower(title)')} AS out FROM train_titles WHERE title IS NOT NULL"
+
+TOKENIZE_CLEAN_SQL = (
+    f"SELECT index, (generate_subscripts(t, 1) - 1)::INT AS pos, unnest(t) AS token "
+    f"FROM (SELECT index, string_split(title_clean, ' ') AS t FROM ({_CLEAN_TRAIN}))"
+)
+
+READ_STOP_WORDS_SQL = _STOP_WORDS
+
+FILTER_LANGUAGE_SQL = (
+    "SELECT language, count(*) AS rows, coalesce(language IN ('spanish', 'portuguese'), false) AS kept "
+    "FROM train_titles GROUP BY language"
+)
+
+RELOAD_TEXT_NAN_SQL = (
+    f"SELECT index, CASE WHEN title_clean IS NULL OR title_clean IN ('', 'nan', 'null') THEN 'nan' "
+    f"ELSE title_clean END AS text FROM ({_CLEAN_TRAIN})"
+)
+
+_RAW_TOKENS = (
+    f"SELECT language, CASE language WHEN 'spanish' THEN 'es' ELSE 'pt' END AS lang, unnest({_tokens('title')}) AS token "
+    f"FROM train_titles WHERE {_KEPT}"
+)
+
+BLANK_STOP_WORDS_SQL = (
+    f"SELECT language, count(*) AS tokens, count(*) FILTER (WHERE sw.word IS NOT NULL) AS stop, "
+    f"count(*) FILTER (WHERE sw.word IS NULL AND length(token) < 2) AS short, "
+    f"count(*) FILTER (WHERE sw.word IS NULL AND length(token) >= 2) AS kept "
+    f"FROM ({_RAW_TOKENS}) t LEFT JOIN ({_STOP_WORDS}) sw ON sw.lang = t.lang AND sw.word = t.token "
+    f"GROUP BY language"
+)
+
+STOPWORD_ANTI_SQL = (
+    f"SELECT language, token, count(*) AS n FROM ({_RAW_TOKENS}) t WHERE token <> '' AND NOT EXISTS "
+    f"(SELECT 1 FROM ({_STOP_WORDS}) sw WHERE sw.lang = t.lang AND sw.word = t.token) GROUP BY language, token"
+)
+
+LEMMATIZE_TOKENS_SQL = (
+    f"WITH l AS (SELECT lang, token, min(lemma) AS lemma FROM lemma_forms GROUP BY lang, token), "
+    f"t AS (SELECT index, CASE language WHEN 'spanish' THEN 'es' ELSE 'pt' END AS lang, "
+    f"unnest({_tokens('title')}) AS token, generate_subscripts({_tokens('title')}, 1) - 1 AS pos "
+    f"FROM train_titles WHERE {_KEPT}) "
+    f"SELECT index, pos::INT AS pos, t.token, coalesce(l.lemma, t.token) AS lemma FROM t "
+    f"LEFT JOIN l ON l.lang = t.lang AND l.token = t.token"
+)
+
+LEMMA_CONFLICTS_SQL = (
+    "SELECT lang, token, count(DISTINCT lemma) AS lemmas, min(lemma) AS chosen FROM lemma_forms "
+    "GROUP BY lang, token HAVING count(DISTINCT lemma) >= 2"
+)
+
+TITLE_LENGTH_PROFILE_SQL = (
+    f"SELECT language, count(*) AS rows, count(*) FILTER (WHERE title IS NULL) AS null_titles, "
+    f"max(coalesce(length(title), 0))::INT AS max_chars, avg(coalesce(length(title), 0)) AS mean_chars, "
+    f"avg(len({_words('title_clean')})) AS mean_words, "
+    f"count(*) FILTER (WHERE len({_words('title_clean')}) = 0) AS empty_clean "
+    f"FROM ({_CLEAN_TRAIN}) GROUP BY language"
+)
+
+TRAIN_TEST_OVERLAP_SQL = (
+    f"WITH tr AS (SELECT language, title_clean, count(*) AS train_rows, count(DISTINCT category) AS categories "
+    f"FROM ({_CLEAN_TRAIN}) WHERE title_clean <> '' GROUP BY language, title_clean) "
+    f"SELECT te.id, tr.train_rows, tr.categories FROM ({_CLEAN_TEST}) te "
+    f"JOIN tr ON tr.language = te.language AND tr.title_clean = te.title_clean WHERE te.title_clean <> ''"
+)
+
+LABEL_CONFLICTS_SQL = (
+    f"SELECT language, title_clean, count(*) AS rows, count(DISTINCT category) AS categories, "
+    f"count(DISTINCT category) FILTER (WHERE label_quality = 'reliable') AS reliable_categories "
+    f"FROM (SELECT DISTINCT * FROM ({_CLEAN_TRAIN})) WHERE title_clean <> '' AND category IS NOT NULL "
+    f"GROUP BY language, title_clean HAVING count(DISTINCT category) >= 2"
+)

@@ -9,6 +9,11 @@ from pyspark.sql.window import Window
 from titleflow.functions.text import words
 from titleflow.operators import titles, vocab
 from titleflow.plans.common import NUM_WORDS, SEQ_SIZE, clean_test, clean_train, stops, table, vocabulary
+from titleflow.plans.sql_fragments import CLEAN_TEST as _CLEAN_TEST
+from titleflow.plans.sql_fragments import CLEAN_TRAIN as _CLEAN_TRAIN
+from titleflow.plans.sql_fragments import VOCABULARY as _VOCABULARY
+from titleflow.plans.sql_fragments import WORD_COUNTS as _WORD_COUNTS
+from titleflow.plans.sql_fragments import words as _words
 
 
 def word_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -102,3 +107,47 @@ def approx_top_words(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     counts = vocab.word_counts(clean_train(spark, base))
     return counts.orderBy(F.col("n").desc(), F.col("word")).limit(k).select(
         "word", F.col("n").cast("double").alias("n_est"))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+WORD_COUNTS_SQL = _WORD_COUNTS
+
+VOCABULARY_SQL = _VOCABULARY
+
+TOP_WORDS_SQL = f"SELECT word, word_index FROM ({_VOCABULARY}) WHERE word_index < 5000"
+
+_SEQUENCES = (
+    f"WITH r AS (SELECT row_number() OVER () AS rid, index, {_words('title_clean')} AS w FROM ({_CLEAN_TRAIN})), "
+    f"o AS (SELECT rid, unnest(w) AS word, generate_subscripts(w, 1) AS pos FROM r), "
+    f"v AS (SELECT word, word_index FROM ({_VOCABULARY}) WHERE word_index < 5000), "
+    f"s AS (SELECT rid, list(v.word_index::INT ORDER BY pos) AS seq FROM o JOIN v USING (word) GROUP BY rid) "
+    f"SELECT r.index, coalesce(s.seq, []::INT[]) AS seq FROM r LEFT JOIN s USING (rid)"
+)
+
+TEXTS_TO_SEQUENCES_SQL = _SEQUENCES
+
+PAD_SEQUENCES_SQL = (
+    f"SELECT index, CASE WHEN len(seq) >= 20 THEN seq[len(seq) - 19:] "
+    f"ELSE list_concat(list_transform(range(20 - len(seq)), lambda x: 0), seq) END AS padded FROM ({_SEQUENCES})"
+)
+
+OOV_RATE_BY_LANGUAGE_SQL = (
+    f"WITH v AS (SELECT word FROM ({_VOCABULARY}) WHERE word_index < 5000), "
+    f"t AS (SELECT id, language, {_words('title_clean')} AS w FROM ({_CLEAN_TEST})), "
+    f"o AS (SELECT id, language, unnest(w) AS word FROM t), "
+    f"f AS (SELECT o.id, o.language, v.word IS NOT NULL AS known FROM o LEFT JOIN v USING (word)), "
+    f"r AS (SELECT t.id, t.language, count(f.id) AS words, count(*) FILTER (WHERE f.known = false) AS oov, "
+    f"count(*) FILTER (WHERE f.known) AS known FROM t LEFT JOIN f USING (id) GROUP BY t.id, t.language) "
+    f"SELECT language, sum(words)::BIGINT AS words, sum(oov)::BIGINT AS oov, "
+    f"coalesce(sum(oov) / nullif(sum(words), 0), 0.0) AS rate, count(*) FILTER (WHERE known = 0) AS empty_rows "
+    f"FROM r GROUP BY language"
+)
+
+TOP_WORDS_PER_CATEGORY_SQL = (
+    f"SELECT category, rank::INT AS rank, word, n FROM (SELECT category, word, n, "
+    f"row_number() OVER (PARTITION BY category ORDER BY n DESC, word) AS rank FROM "
+    f"(SELECT category, word, count(*) AS n FROM (SELECT category, unnest({_words('title_clean')}) AS word "
+    f"FROM ({_CLEAN_TRAIN}) WHERE category IS NOT NULL) GROUP BY category, word)) WHERE rank <= 10"
+)
+
+APPROX_TOP_WORDS_SQL = f"SELECT word, n::DOUBLE AS n_est FROM ({_WORD_COUNTS}) ORDER BY n DESC, word LIMIT 100"
