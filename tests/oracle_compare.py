@@ -1,4 +1,4 @@
-"""Comparison of a Spark job's rows with its reference SQL run in DuckDB."""
+"""Comparison of a Spark job's rows with its reference SQL run in DuckDB over the same parquet tables."""
 
 from __future__ import annotations
 
