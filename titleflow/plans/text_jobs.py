@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titleflow.functions import text
-from titleflow.operators import titles
+from titleflow.functions.text import words as _word_list
+from titleflow.operators import similarity, titles
 from titleflow.plans.common import clean_test, clean_train, stops, table
 from titleflow.plans.sql_fragments import CLEAN_TEST as _CLEAN_TEST
 from titleflow.plans.sql_fragments import CLEAN_TRAIN as _CLEAN_TRAIN
@@ -48,6 +49,16 @@ def tokenize_clean(spark: SparkSession, base: str) -> DataFrame:
     return toks.select("index", F.col("pos").cast("int").alias("pos"), "token")
 
 
+def near_duplicate_titles(spark: SparkSession, base: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of kept train listings (copies once, at least 3 distinct words)
+    whose word sets have Jaccard >= threshold, with whether both carry the
+    same category: re-posts, and re-posts that changed category."""
+    kept = titles.keep_languages(table(spark, base, "train_titles").select("index", "title", "language", "category"))
+    once = kept.dropDuplicates(["index"])  # rows equal in index are copies
+    clean = titles.with_clean_title(once, stops(spark, base))
+    return similarity.near_duplicates(clean, "index", _word_list(F.col("title_clean")), threshold)
+
+
 def lemmatize_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Folded tokens of kept train rows with their lemma (or themselves)."""
     return titles.lemmatize_tokens(table(spark, base, "train_titles"), table(spark, base, "lemma_forms"))
@@ -247,3 +258,20 @@ LABEL_CONFLICTS_SQL = (
     f"FROM (SELECT DISTINCT * FROM ({_CLEAN_TRAIN})) WHERE title_clean <> '' AND category IS NOT NULL "
     f"GROUP BY language, title_clean HAVING count(DISTINCT category) >= 2"
 )
+
+# Brute force over every pair of rows that shares a word (a pair with no shared
+# word has Jaccard 0), then the exact Jaccard test in integers.
+NEAR_DUPLICATE_TITLES_SQL = (
+    f"WITH c AS (SELECT index, any_value(category) AS category, any_value(title_clean) AS tc "
+    f"FROM ({_CLEAN_TRAIN}) GROUP BY index), "
+    f"s AS (SELECT index, category, list_sort(list_distinct({_words('tc')})) AS w FROM c), "
+    f"s3 AS (SELECT * FROM s WHERE len(w) >= 3), "
+    f"t AS (SELECT index, len(w) AS n, unnest(w) AS word FROM s3), "
+    f"p AS (SELECT DISTINCT a.index AS ia, b.index AS ib FROM t a JOIN t b ON a.word = b.word "
+    f"AND a.index < b.index AND 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n)), "
+    f"j AS (SELECT ia, ib, len(list_intersect(sa.w, sb.w)) AS inter, "
+    f"len(list_distinct(list_concat(sa.w, sb.w))) AS uni, "
+    f"coalesce(sa.category = sb.category, false) AS same_category "
+    f"FROM p JOIN s3 sa ON sa.index = ia JOIN s3 sb ON sb.index = ib) "
+    f"SELECT ia AS index_a, ib AS index_b, inter / uni AS jaccard, same_category FROM j WHERE 5 * inter >= 4 * uni"
+)
