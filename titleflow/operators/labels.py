@@ -38,15 +38,33 @@ class Classes:
         return F.broadcast(small) if self.size <= MAX_BROADCAST_CLASSES else small
 
 
+# Class dimensions up to this many categories are numbered on the driver and
+# kept as a local table; larger ones are numbered by the distributed rank.
+MAX_LOCAL_CLASSES = 200_000
+
+CLASS_SCHEMA = "class_idx int, category string, rows long"
+
+
 def class_dimension(train: DataFrame) -> Classes:
     """Distinct non-null categories of kept train rows, numbered from 0 in
-    ascending code-point order, with the rows carrying each."""
+    ascending code-point order, with the rows carrying each.
+
+    The category counts are a map-side combined aggregate. A taxonomy of at
+    most MAX_LOCAL_CLASSES categories (the usual case: about 1,600) is
+    collected once, numbered and kept as a local table, so every later join
+    broadcasts it without recomputing it; a larger one is numbered by the
+    range-partitioned rank."""
     counts = (
         keep_languages(train.select("language", "category"))
         .where(F.col("category").isNotNull())
         .groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
     )
     # Binary string order is code-point order for UTF-8.
+    first = counts.orderBy("category").limit(MAX_LOCAL_CLASSES + 1).collect()
+    if len(first) <= MAX_LOCAL_CLASSES:
+        spark = train.sparkSession
+        rows = [(i, r["category"], r["rows"]) for i, r in enumerate(first)]
+        return Classes(spark.createDataFrame(rows, CLASS_SCHEMA), len(rows))
     numbered, size = dense_number(counts, [F.col("category").asc()], "class_idx", start=0)
     table = numbered.select(F.col("class_idx").cast("int").alias("class_idx"), "category", "rows")
     return Classes(table, size)

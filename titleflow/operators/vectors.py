@@ -124,7 +124,7 @@ def _collect_capped(matrix: DataFrame, num_words: int, dim: int) -> np.ndarray:
     if num_words * dim > MAX_POOL_MATRIX_CELLS:
         raise ValueError(f"capped matrix {num_words}x{dim} exceeds {MAX_POOL_MATRIX_CELLS} cells")
     out = np.zeros((num_words, dim), dtype=np.float64)
-    for row in matrix.where(F.col("word_index") < num_words).select("word_index", "vec").toLocalIterator():
+    for row in matrix.where(F.col("word_index") < num_words).select("word_index", "vec").collect():
         out[row[0]] = row[1]
     return out
 

@@ -72,12 +72,28 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose size grows with the data; the others (word lists, vectors,
+# lemmas) are fixed and small.
+ROW_SCALE_TABLES = frozenset({"train_titles", "test_titles", "model_scores", "fit_runs", "epoch_log",
+                              "landed_files"})
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table of the title data set with its declared schema."""
+    """Read one table of the title data set with its declared schema.
+
+    A row-scale table whose scan yields fewer partitions than the cluster has
+    cores (a small table in one file or row group) is spread round-robin over
+    the cores, so per-row work is not left to a single task. A large table
+    already has one partition per file split and is read as is."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base, name))
+    df = reader.parquet(table_path(base, name))
+    if name in ROW_SCALE_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
