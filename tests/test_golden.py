@@ -197,3 +197,30 @@ def test_epoch_history_latest_wins(spark):
                                       "logged_at timestamp")
     got = {r["epoch"]: r["val_f1"] for r in history.epoch_history(log).collect()}
     assert got == {0: 0.1, 1: 0.3}
+
+
+def test_centroids_equal_dense_soft_label_formula(spark):
+    import numpy as np
+    from titleflow.operators import model
+    rng = np.random.default_rng(4)
+    k, dim = 4, 3
+    xs = [(i, rng.normal(size=dim).tolist()) for i in range(30)]
+    labs = [(i, None if i % 11 == 0 else int(rng.integers(0, 3)), 0.7 if i % 2 else 1.0, 0.1 if i % 2 else 0.0)
+            for i in range(30)]
+    labs = [(i, c, None if c is None else h, o) for i, c, h, o in labs]  # a row without class has no hot
+    x = spark.createDataFrame(xs, "index long, vec array<double>")
+    lab = spark.createDataFrame(labs, "index long, class_idx int, hot double, off double")
+    ids = spark.createDataFrame([(c,) for c in range(k)], "class_idx int")
+    got = {r["class_idx"]: r["centroid"] for r in model.fit_centroids(x, lab, ids, dim).collect()}
+    num, den = np.zeros((k, dim)), np.zeros(k)
+    for (i, v), (_, c, h, o) in zip(xs, labs):
+        y = np.full(k, o)
+        if c is not None:
+            y[c] = h
+        num += y[:, None] * np.array(v)[None, :]
+        den += y
+    for c in range(k):
+        assert np.allclose(got[c], num[c] / den[c])
+    zero = spark.createDataFrame([(0, 1, 1.0, 0.0)], "index long, class_idx int, hot double, off double")
+    only = {r["class_idx"]: r["centroid"] for r in model.fit_centroids(x, zero, ids, dim).collect()}
+    assert only[0] is None and only[1] == pytest.approx(xs[0][1])
