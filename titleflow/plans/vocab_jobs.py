@@ -86,15 +86,28 @@ def approx_distinct_words(spark: SparkSession, base: str, rsd: float = 0.01) ->
     return occ.groupBy("language").agg(F.approx_count_distinct("word", rsd).cast("double").alias("words"))
 
 
-def approx_title_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate 50/90/99th percentile of raw title length per language."""
+def approx_title_length_quantiles(spark: SparkSession, base: str,
+                                  qs: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """50/90/99th percentile of raw title length (code points) per language.
+
+    The length histogram per language is a map-side combined count with one
+    row per distinct length (bounded by the longest title, not by the row
+    count), so the quantiles are read off it exactly: for each q the length
+    whose number of strictly shorter rows is nearest to q * n (smallest
+    length on ties). The histogram window is partitioned by language and
+    holds only distinct lengths."""
     kept = titles.keep_languages(table(spark, base, "train_titles").select("title", "language"))
-    qs = [0.5, 0.9, 0.99]
-    per = kept.where(F.col("title").isNotNull()).groupBy("language").agg(
-        F.percentile_approx(F.length("title"), qs, 10_000).alias("v"))
-    return per.select("language", F.posexplode("v").alias("i", "chars")).select(
-        "language", F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"),
-        F.col("chars").cast("int").alias("chars"))
+    hist = (kept.where(F.col("title").isNotNull())
+            .groupBy("language", F.length("title").alias("chars")).agg(F.count(F.lit(1)).alias("c")))
+    before = Window.partitionBy("language").orderBy("chars").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = hist.select(
+        "language", "chars",
+        F.coalesce(F.sum("c").over(before), F.lit(0)).alias("smaller"),
+        F.sum("c").over(Window.partitionBy("language")).alias("n"))
+    per_q = ranked.select("*", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
+    dist = F.abs(F.col("smaller") - F.col("q") * F.col("n"))
+    return per_q.groupBy("language", "q").agg(
+        F.min_by("chars", F.struct(dist, F.col("chars"))).cast("int").alias("chars"))
 
 
 def approx_top_words(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
