@@ -275,3 +275,10 @@ NEAR_DUPLICATE_TITLES_SQL = (
     f"FROM p JOIN s3 sa ON sa.index = ia JOIN s3 sb ON sb.index = ib) "
     f"SELECT ia AS index_a, ib AS index_b, inter / uni AS jaccard, same_category FROM j WHERE 5 * inter >= 4 * uni"
 )
+
+CHAR_INVENTORY_SQL = (
+    f"WITH k AS (SELECT row_number() OVER () AS rid, title FROM train_titles WHERE {_KEPT} AND title IS NOT NULL), "
+    f"c AS (SELECT rid, unnest(regexp_extract_all(title, '(?s).', 0)) AS ch FROM k) "
+    f"SELECT ch, count(*) AS n, count(DISTINCT rid) AS rows, trim({_fold(_letters('lower(ch)'))}) AS folded "
+    f"FROM c WHERE unicode(ch) > 127 GROUP BY ch"
+)

@@ -164,3 +164,12 @@ TOP_WORDS_PER_CATEGORY_SQL = (
 )
 
 APPROX_TOP_WORDS_SQL = f"SELECT word, n::DOUBLE AS n_est FROM ({_WORD_COUNTS}) ORDER BY n DESC, word LIMIT 100"
+
+APPROX_TITLE_LENGTH_QUANTILES_SQL = (
+    "WITH h AS (SELECT language, length(title) AS chars, count(*) AS c FROM train_titles "
+    "WHERE language IN ('spanish', 'portuguese') AND title IS NOT NULL GROUP BY language, chars), "
+    "r AS (SELECT language, chars, coalesce(sum(c) OVER (PARTITION BY language ORDER BY chars "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS smaller, sum(c) OVER (PARTITION BY language) AS n FROM h), "
+    "q AS (SELECT unnest([0.5, 0.9, 0.99]::DOUBLE[]) AS q) "
+    "SELECT language, q, arg_min(chars, (abs(smaller - q * n), chars))::INT AS chars FROM r, q GROUP BY language, q"
+)

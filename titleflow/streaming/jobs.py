@@ -23,6 +23,13 @@ from pyspark.sql import functions as F
 from titleflow.functions.text import words
 from titleflow.operators import history, titles, vocab
 from titleflow.plans.common import NUM_WORDS, clean_train, stops, table
+from titleflow.plans.history_jobs import BEST_EPOCH_SQL as _BEST_EPOCH
+from titleflow.plans.history_jobs import EARLY_STOP_SQL as _EARLY_STOP
+from titleflow.plans.source_jobs import CHECK_LANDED_FILES_SQL as _CHECK_LANDED_FILES
+from titleflow.plans.sql_fragments import CLEAN_TEST as _CLEAN_TEST
+from titleflow.plans.sql_fragments import CLEAN_TRAIN as _CLEAN_TRAIN
+from titleflow.plans.sql_fragments import words as _words
+from titleflow.plans.vocab_jobs import TOP_WORDS_SQL as _TOP_WORDS
 from titleflow.session import work_path
 from titleflow.sources import landing
 from titleflow.sources.tables import stream_table
@@ -172,3 +179,22 @@ def stream_score_test_titles(spark: SparkSession, base: str, out: str | None = N
              .queryName("stream_score_test_titles").start(f"{root}/table"))
     _run(query)
     return spark.read.parquet(f"{root}/table")
+
+
+# Reference SQL (DuckDB) for the final result of the streams whose result is
+# fixed once all input is processed.
+STREAM_CLEAN_TITLES_SQL = f"SELECT index, language, title_clean FROM ({_CLEAN_TRAIN})"
+
+STREAM_LANDED_CHECK_SQL = _CHECK_LANDED_FILES
+
+STREAM_EPOCH_MONITOR_SQL = (
+    f"SELECT e.run_id, e.epochs, b.best_epoch, s.stop_epoch FROM "
+    f"(SELECT run_id, count(DISTINCT epoch) AS epochs FROM epoch_log GROUP BY run_id) e "
+    f"LEFT JOIN ({_BEST_EPOCH}) b USING (run_id) LEFT JOIN ({_EARLY_STOP}) s USING (run_id)"
+)
+
+STREAM_NEW_WORDS_SQL = (
+    f"WITH o AS (SELECT language, listed_at, unnest({_words('title_clean')}) AS word FROM ({_CLEAN_TEST})) "
+    f"SELECT language, word, count(*) AS n, min(listed_at) AS first_listed FROM o "
+    f"WHERE word NOT IN (SELECT word FROM ({_TOP_WORDS})) GROUP BY language, word"
+)
