@@ -224,3 +224,14 @@ def test_centroids_equal_dense_soft_label_formula(spark):
     zero = spark.createDataFrame([(0, 1, 1.0, 0.0)], "index long, class_idx int, hot double, off double")
     only = {r["class_idx"]: r["centroid"] for r in model.fit_centroids(x, zero, ids, dim).collect()}
     assert only[0] is None and only[1] == pytest.approx(xs[0][1])
+
+
+def test_exact_cut_through_a_hot_repeated_row(spark, monkeypatch):
+    # a boundary group larger than the in-task bound forces the distributed numbering
+    monkeypatch.setattr(sampling, "MAX_BOUNDARY_ROWS", 10)
+    df = spark.createDataFrame([(7, "hot")] * 300 + [(i, "x") for i in range(100, 120)], "index long, t string")
+    for n in (5, 150, 299):
+        got = sampling.exact_sample(df, n, 3).collect()
+        assert len(got) == n
+    rows = sampling.exact_split(df, 0.5, 3).collect()
+    assert len(rows) == 320 and sum(r["part"] == "val" for r in rows) == 160

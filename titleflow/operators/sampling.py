@@ -7,7 +7,10 @@ hash order are chosen. Rather than ``orderBy(h).limit(n)`` (which funnels
 that crosses ``n``, and refine inside that bucket on the next 16 bits until
 the boundary group is small. Rows below the boundary are taken by a filter;
 only the small boundary group is ordered. Exact copies hash alike and are
-interchangeable, so any of them may fill the last places.
+interchangeable, so any of them may fill the last places. A boundary group
+that stays large after all 64 bits consists of copies (one hot repeated
+row); it is numbered by the range-partitioned rank with a per-row tiebreaker,
+so its copies spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from titleflow.operators.rank import dense_number
+
 # The boundary group is ordered inside one task only when it has at most this
 # many rows; otherwise the histogram is refined further.
 MAX_BOUNDARY_ROWS = 1_000_000
@@ -34,10 +39,11 @@ def _bits(h: Column, shift: int) -> Column:
     return F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(0xFFFF))
 
 
-def _cut(hashed: DataFrame, n: int) -> tuple[Column, Column, int]:
-    """Find (below, boundary, remaining): rows with ``below`` true are all in
-    the first n; ``remaining`` more rows are taken from the ``boundary`` group.
-    The order used is the unsigned 64-bit value of the hash."""
+def _cut(hashed: DataFrame, n: int) -> tuple[Column, Column, int, int]:
+    """Find (below, boundary, remaining, group): rows with ``below`` true are
+    all in the first n; ``remaining`` more rows are taken from the
+    ``boundary`` group of ``group`` rows. The order used is the unsigned
+    64-bit value of the hash."""
     below = F.lit(False)
     within = F.lit(True)
     remaining = n
@@ -53,7 +59,7 @@ def _cut(hashed: DataFrame, n: int) -> tuple[Column, Column, int]:
                 break
             running += row["count"]
         if crossing is None:  # fewer rows than asked: everything in scope is taken
-            return below | within, F.lit(False), 0
+            return below | within, F.lit(False), 0, 0
         level = _bits(F.col(_H), shift)
         below = below | (within & (level < crossing))
         within = within & (level == crossing)
@@ -61,7 +67,22 @@ def _cut(hashed: DataFrame, n: int) -> tuple[Column, Column, int]:
         prefix.append((shift, crossing))
         if group <= MAX_BOUNDARY_ROWS or remaining == group:
             break
-    return below, within, remaining
+    return below, within, remaining, group
+
+
+def _numbered_boundary(hashed: DataFrame, boundary: Column, cols: Sequence[str], group: int,
+                       name: str) -> DataFrame:
+    """Boundary rows numbered 0.. in (hash, columns) order. A small group is
+    numbered in one window; a large one (copies of one row) by the
+    range-partitioned rank, with a per-row tiebreaker spreading the copies."""
+    edge = hashed.where(boundary)
+    if group <= MAX_BOUNDARY_ROWS:
+        # the boundary group is bounded by MAX_BOUNDARY_ROWS
+        rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*_order_cols(cols))) - 1
+        return edge.withColumn(name, rank)
+    edge = edge.withColumn("__tie", F.monotonically_increasing_id())
+    numbered, _ = dense_number(edge, _order_cols(cols) + [F.col("__tie")], name)
+    return numbered.drop("__tie")
 
 
 def _order_cols(cols: Sequence[str]) -> list[Column]:
@@ -78,11 +99,11 @@ def exact_sample(df: DataFrame, n: int, seed: int, cols: Sequence[str] | None =
     if n <= 0:
         return df.limit(0)
     hashed = df.withColumn(_H, _hash(df, seed, "sample", cols))
-    below, boundary, remaining = _cut(hashed, n)
+    below, boundary, remaining, group = _cut(hashed, n)
     taken = hashed.where(below)
     if remaining:
-        edge = hashed.where(boundary).orderBy(*_order_cols(cols)).limit(remaining)
-        taken = taken.unionByName(edge)
+        edge = _numbered_boundary(hashed, boundary, cols, group, "__pos")
+        taken = taken.unionByName(edge.where(F.col("__pos") < remaining).drop("__pos"))
     return taken.drop(_H)
 
 
@@ -98,12 +119,10 @@ def exact_split(df: DataFrame, val_size: float, seed: int, cols: Sequence[str] |
     hashed = df.withColumn(_H, _hash(df, seed, "split", cols))
     if n_val == 0:
         return hashed.drop(_H).withColumn(part, F.lit("train"))
-    below, boundary, remaining = _cut(hashed, n_val)
+    below, boundary, remaining, group = _cut(hashed, n_val)
     plain = hashed.where(~boundary).withColumn(part, F.when(below, F.lit("val")).otherwise(F.lit("train")))
     if not remaining:
         return plain.drop(_H)
-    # the boundary group is bounded by MAX_BOUNDARY_ROWS or consists of copies
-    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*_order_cols(cols)))
-    edge = hashed.where(boundary).withColumn(
-        part, F.when(rank <= remaining, F.lit("val")).otherwise(F.lit("train")))
-    return plain.unionByName(edge).drop(_H)
+    edge = _numbered_boundary(hashed, boundary, cols, group, "__pos")
+    edge = edge.withColumn(part, F.when(F.col("__pos") < remaining, F.lit("val")).otherwise(F.lit("train")))
+    return plain.unionByName(edge.drop("__pos")).drop(_H)
