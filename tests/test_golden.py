@@ -235,3 +235,9 @@ def test_exact_cut_through_a_hot_repeated_row(spark, monkeypatch):
         assert len(got) == n
     rows = sampling.exact_split(df, 0.5, 3).collect()
     assert len(rows) == 320 and sum(r["part"] == "val" for r in rows) == 160
+
+
+def test_restore_copies_in_chunks(spark):
+    df = spark.createDataFrame([("a", 3), ("b", 1), ("hot", 2501), ("none", 0)], "k string, c long")
+    got = vocab.restore_copies(df, "c", chunk=100).groupBy("k").count().collect()
+    assert {r["k"]: r["count"] for r in got} == {"a": 3, "b": 1, "hot": 2501}

@@ -80,11 +80,33 @@ def texts_to_sequences(rows: DataFrame, vocab: DataFrame, num_words: int,
         F.max("__copies").alias("__copies"),
         F.array_sort(F.collect_list(entry)).alias("__entries"),
     )
-    return seqs.select(
-        *cols,
-        F.transform("__entries", lambda e: e["word_index"]).alias("seq"),
-        F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))).alias("__copy"),
-    ).drop("__copy")
+    out = seqs.select(*cols, F.transform("__entries", lambda e: e["word_index"]).alias("seq"), "__copies")
+    return restore_copies(out, "__copies")
+
+
+# A row standing for more copies than this is expanded in chunks of this size
+# spread over many tasks.
+COPY_CHUNK = 100_000
+
+
+def restore_copies(df: DataFrame, copies: str, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Repeat each row ``copies`` times (the column is dropped).
+
+    Rows with at most ``chunk`` copies are expanded where they are. A row
+    with more (one hot repeated row) is first split into chunk descriptors,
+    which a small shuffle spreads over the tasks; each task then expands its
+    chunks, so no single task writes all the copies of a hot row."""
+    n = F.col(copies).cast("long")
+    light = df.where(n <= chunk).select(
+        "*", F.explode(F.array_repeat(F.lit(1), n.cast("int"))).alias("__copy")).drop("__copy", copies)
+    starts = F.sequence(F.lit(0).cast("long"), n - 1, F.lit(chunk).cast("long"))
+    heavy = (df.where(n > chunk).select("*", F.explode(starts).alias("__start"))
+             .repartition(F.col("__start"))
+             .select("*", F.explode(F.array_repeat(F.lit(1), F.least(F.lit(chunk).cast("long"),
+                                                                        n - F.col("__start")).cast("int")))
+                     .alias("__copy"))
+             .drop("__copy", "__start", copies))
+    return light.unionByName(heavy)
 
 
 def pad_sequences(seq: Column, size: int) -> Column:
