@@ -16,9 +16,12 @@ idempotent.
 from __future__ import annotations
 
 import logging
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from titleflow.functions.text import words
 from titleflow.operators import history, titles, vocab
@@ -36,6 +39,10 @@ from titleflow.sources.tables import stream_table
 
 log = logging.getLogger("titleflow.streaming")
 
+# The per-run state function is shipped to the tasks by value, so executors
+# need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _run(query) -> None:
     query.awaitTermination()
@@ -102,19 +109,72 @@ def stream_category_counts(spark: SparkSession, base: str, out: str | None = Non
     return closed.unionByName(still_open)
 
 
+EPOCH_STATE_SCHEMA = "epochs array<int>, logged array<long>, f1 array<double>"
+EPOCH_SUMMARY_SCHEMA = "run_id long, epochs long, best_epoch int, stop_epoch int"
+
+
+def _run_summary(epochs, f1s, patience: int = history.PATIENCE):
+    """(best_epoch, stop_epoch) of one run's epochs (sorted) and val_f1 values,
+    by the same rules as ``history.best_epoch`` and ``history.early_stop``."""
+    import math
+
+    best_prev, last_improved, stop = None, -1, None
+    for e, f in zip(epochs, f1s):
+        valid = f is not None and not math.isnan(f)
+        if valid and (best_prev is None or f > best_prev):
+            last_improved = e
+        if valid:
+            best_prev = f if best_prev is None else max(best_prev, f)
+        if stop is None and e - last_improved >= patience:
+            stop = e
+    best, best_f1 = None, None
+    for e, f in zip(epochs, f1s):
+        if stop is not None and e > stop:
+            break
+        if f is not None and not math.isnan(f) and (best_f1 is None or f > best_f1):
+            best, best_f1 = e, f
+    return best, stop
+
+
+def _update_run(key, batches, state):
+    """applyInPandasWithState function: merge a run's new epoch-log rows into
+    its state (per epoch the row with the latest logged_at, then the larger
+    val_f1, NaN lowest) and emit the run's current summary."""
+    import math
+
+    import pandas as pd
+
+    rows = {}
+    if state.exists:
+        epochs, logged, f1s = state.get
+        rows = {e: (t, f) for e, t, f in zip(epochs, logged, f1s)}
+    rank = lambda t, f: (t, float("-inf") if f is None or math.isnan(f) else f)
+    for pdf in batches:
+        ts = pdf["logged_at"].astype("int64").to_numpy()
+        for e, t, f in zip(pdf["epoch"].to_numpy(), ts, pdf["val_f1"].to_numpy()):
+            e, t, f = int(e), int(t), float(f)
+            if e not in rows or rank(t, f) > rank(*rows[e]):
+                rows[e] = (t, f)
+    epochs = sorted(rows)
+    f1s = [rows[e][1] for e in epochs]
+    state.update((epochs, [rows[e][0] for e in epochs], f1s))
+    best, stop = _run_summary(epochs, f1s)
+    yield pd.DataFrame({"run_id": [int(key[0])], "epochs": [len(epochs)], "best_epoch": [best],
+                        "stop_epoch": [stop]}).astype({"best_epoch": "Int32", "stop_epoch": "Int32"})
+
+
 def stream_epoch_monitor(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Per run: epochs logged, best epoch and stop epoch, kept current as
-    epoch-log rows (late and restarted ones included) arrive."""
-    root = _out(spark, "stream_epoch_monitor", base, out)
+    epoch-log rows (late and restarted ones included) arrive.
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/log/batch_id={batch_id}")
-        touched = batch.select("run_id").distinct()
-        state = spark.read.parquet(f"{root}/log").drop("batch_id").join(touched, "run_id", "left_semi")
-        summary = history.run_summary(history.epoch_history(state))
-        _upsert_batches(f"{root}/summary")(summary, batch_id)
-
-    query = (stream_table(spark, base, "epoch_log").writeStream.foreachBatch(update)
+    The per-run state is the latest row per epoch (bounded by the run's epoch
+    count); each micro-batch emits the summaries of the runs it touched, and
+    the current result is the latest summary per run."""
+    root = _out(spark, "stream_epoch_monitor", base, out)
+    log_rows = stream_table(spark, base, "epoch_log").select("run_id", "epoch", "val_f1", "logged_at")
+    summaries = log_rows.groupBy("run_id").applyInPandasWithState(
+        _update_run, EPOCH_SUMMARY_SCHEMA, EPOCH_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    query = (summaries.writeStream.outputMode("update").foreachBatch(_upsert_batches(f"{root}/summary"))
              .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
              .queryName("stream_epoch_monitor").start())
     _run(query)
