@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from titleflow.operators import history, runs
 from titleflow.plans.common import classes, table
+from titleflow.plans.sql_fragments import CLASSES as _CLASSES
 
 
 def epoch_history(spark: SparkSession, base: str) -> DataFrame:
@@ -94,3 +95,36 @@ RUN_RESTARTS_SQL = (
     "HAVING count(*) >= 2) SELECT r.run_id, count(*) AS relogged, min(epoch)::INT AS first_relogged, "
     "any_value(f.status) AS status FROM r LEFT JOIN fit_runs f USING (run_id) GROUP BY r.run_id"
 )
+
+_PARAM_TYPES = (("sample", "BIGINT"), ("val_size", "DOUBLE"), ("seed", "INT"), ("smoothing", "DOUBLE"),
+                ("seq_size", "INT"), ("num_words", "INT"), ("embedding", "VARCHAR"), ("batch_size", "INT"),
+                ("epochs", "INT"), ("learning_rate", "DOUBLE"), ("output_size", "INT"))
+
+PARAMS_JSON_SQL = (
+    "WITH v AS (SELECT run_id, coalesce(json_valid(params), false) AS valid, params FROM fit_runs), "
+    "w AS (SELECT run_id, CASE WHEN valid THEN params END AS pj FROM v), "
+    "o AS (SELECT run_id, pj, coalesce(json_type(pj) = 'OBJECT', false) AS ok FROM w) "
+    "SELECT run_id, ok, "
+    + ", ".join(f"TRY_CAST(CASE WHEN ok THEN pj END->>'$.{name}' AS {t}) AS {name}" for name, t in _PARAM_TYPES)
+    + " FROM o"
+)
+
+CHECK_RUN_PARAMS_SQL = (
+    f"WITH p AS ({PARAMS_JSON_SQL}), k AS (SELECT count(*) AS k FROM ({_CLASSES})), "
+    "n AS (SELECT count(*) AS n FROM train_titles), "
+    "f AS (SELECT run_id, array_to_string(list_filter(["
+    "CASE WHEN NOT ok THEN 'params' END, "
+    "CASE WHEN output_size IS DISTINCT FROM k THEN 'output_size' END, "
+    "CASE WHEN smoothing IS NULL OR smoothing < 0 OR smoothing > 1 THEN 'smoothing' END, "
+    "CASE WHEN sample > n THEN 'sample' END], lambda x: x IS NOT NULL), ',') AS problems FROM p, k, n) "
+    "SELECT run_id, problems FROM f WHERE problems <> ''"
+)
+
+RUN_LEADERBOARD_SQL = (
+    f"WITH p AS ({PARAMS_JSON_SQL}), b AS ({BEST_EPOCH_SQL}), "
+    "j AS (SELECT p.run_id, p.smoothing, f.model, b.best_f1 FROM p JOIN fit_runs f USING (run_id) "
+    "LEFT JOIN b USING (run_id) WHERE p.ok) "
+    "SELECT model, smoothing, count(*) AS runs, count(best_f1) AS with_best, max(best_f1) AS max_f1, "
+    "avg(best_f1) AS mean_f1, arg_max(run_id, (best_f1, -run_id)) FILTER (WHERE best_f1 IS NOT NULL) AS best_run "
+    "FROM j GROUP BY model, smoothing"
+)
