@@ -1,7 +1,8 @@
 """Hand-derived golden values for the core operators, on small inline rows.
 
 Each case also carries odd rows (nulls, blanks, repeats, markup that spans a
-line break) next to the ordinary ones.
+line break) next to the ordinary ones. Every title, word list, vector line
+and score here is made up for the test.
 """
 
 from __future__ import annotations

@@ -1,4 +1,7 @@
-"""Landing size checks and raw-row ingestion on small inline rows."""
+"""Landing size checks, raw-row ingestion and vector files on small inline rows.
+
+File names, sizes, titles and vectors are made up for the test.
+"""
 
 from __future__ import annotations
 
