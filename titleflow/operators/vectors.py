@@ -38,7 +38,7 @@ def parse_word_vectors(lines: DataFrame, dim: int) -> DataFrame:
     vector has exactly ``dim`` values."""
     fields = F.split(F.regexp_replace(F.col("line"), r"^\s+|\s+$", ""), r"\s+")
     values = F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(1)))
-    parsed = F.transform(values, lambda x: x.try_cast("float"))
+    parsed = values.try_cast("array<float>")  # element-wise; a field that does not parse becomes null
     out = lines.select(
         "source", "line_no", F.element_at(fields, 1).alias("word"),
         F.when(F.size(fields) >= 2, parsed).alias("vec"),

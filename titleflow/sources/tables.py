@@ -72,10 +72,11 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose size grows with the data; the others (word lists, vectors,
-# lemmas) are fixed and small.
+# Tables whose size grows with the data, and the word-vector lines (millions
+# of lines of hundreds of values in practice); the word lists and lemmas are
+# small.
 ROW_SCALE_TABLES = frozenset({"train_titles", "test_titles", "model_scores", "fit_runs", "epoch_log",
-                              "landed_files"})
+                              "landed_files", "vector_lines"})
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
