@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from titleflow.operators import evaluate
 from titleflow.plans.common import SMOOTHING, classes, table
 from titleflow.plans.sql_fragments import CLASSES as _CLASSES
+from titleflow.session import work_path
 from titleflow.plans.sql_fragments import KEPT as _KEPT
 
 
@@ -66,15 +67,19 @@ def metrics_by_segment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def evaluate_model_scores(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Metrics table (loss, accuracy, precision, recall, f1); when ``out`` is
-    given, the metrics table and the per-class report are written there."""
+    """Metrics table (loss, accuracy, precision, recall, f1). The metrics
+    table and the per-class report are written under ``out`` (by default a
+    folder of the shared checkpoint root keyed by the input); the metrics are
+    read back from what was written."""
+    out = out or work_path(spark, "evaluate_model_scores", base)
     ev, cls = _evaluated(spark, base)
     ev = ev.persist()
-    metrics = evaluate.metrics_table(ev)
-    if out:
-        metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    try:
+        evaluate.metrics_table(ev).write.mode("overwrite").parquet(f"{out}/metrics")
         evaluate.classification_report(ev, cls).write.mode("overwrite").parquet(f"{out}/report")
-    return metrics
+    finally:
+        ev.unpersist()
+    return spark.read.parquet(f"{out}/metrics")
 
 
 # Reference SQL (DuckDB) for the jobs above. It expands every evaluated row

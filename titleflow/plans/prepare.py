@@ -8,6 +8,9 @@ keep stages elsewhere.
 
 from __future__ import annotations
 
+import json
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from titleflow.sources import stage
 
 RAW_COLUMNS = ["index", "title", "language", "category", "label_quality", "listed_at"]
 
+log = logging.getLogger("titleflow.stages")
+
 
 def _root(spark: SparkSession, root: str | None) -> str:
     return root or f"{checkpoint_root(spark)}/titleflow/stages"
@@ -127,6 +132,10 @@ def embeddings(spark: SparkSession, base: str, root: str | None = None, dim: int
     cov = vectors.embedding_coverage(matrix).first()
     per_file = [(r["source"], r["lines"], r["words_after"]) for r in vectors.vector_counts_by_file(parsed).collect()]
     report = EmbeddingReport(cov["words"], cov["matched"], cov["coverage"], per_file)
+    log.info("embedding matrix %s: %s", path, report)
+    stage.write_text(spark, f"{path}/report.json", json.dumps({
+        "words": report.words, "matched": report.matched, "coverage": report.coverage,
+        "files": [{"source": src, "lines": lines, "words_after": after} for src, lines, after in per_file]}))
     return matrix, report, path
 
 
