@@ -128,3 +128,17 @@ RUN_LEADERBOARD_SQL = (
     "avg(best_f1) AS mean_f1, arg_max(run_id, (best_f1, -run_id)) FILTER (WHERE best_f1 IS NOT NULL) AS best_run "
     "FROM j GROUP BY model, smoothing"
 )
+
+# Flat parameter objects: each "key": value pair is taken with its value's
+# source text, the pairs are sorted by key and joined without blanks.
+_PAIR = '"(?:[^"\\\\]|\\\\.)*"\\s*:\\s*(?:"(?:[^"\\\\]|\\\\.)*"|[^,}\\s]+)'
+
+STAGE_KEYS_SQL = (
+    "WITH o AS (SELECT run_id, params FROM fit_runs WHERE coalesce(json_valid(params), false)), "
+    "ob AS (SELECT run_id, params FROM o WHERE json_type(params) = 'OBJECT'), "
+    f"p AS (SELECT run_id, unnest(regexp_extract_all(params, '{_PAIR}')) AS m FROM ob), "
+    "kv AS (SELECT run_id, regexp_extract(m, '^(\"(?:[^\"\\\\]|\\\\.)*\")', 1) AS k, "
+    "regexp_extract(m, '^\"(?:[^\"\\\\]|\\\\.)*\"\\s*:\\s*(.*)$', 1) AS val FROM p), "
+    "c AS (SELECT run_id, '{' || string_agg(k || ':' || val, ',' ORDER BY k) || '}' AS canon FROM kv GROUP BY run_id) "
+    "SELECT ob.run_id, sha256(coalesce(c.canon, '{}')) AS key FROM ob LEFT JOIN c USING (run_id)"
+)
