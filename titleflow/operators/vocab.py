@@ -49,6 +49,22 @@ def vocabulary(clean: DataFrame) -> tuple[DataFrame, int]:
     return ranked.select("word", "n", F.col("word_index").cast("int").alias("word_index")), size
 
 
+def vocabulary_by_language(clean: DataFrame) -> DataFrame:
+    """(language, word, n, word_index): a separate 1-based word index per
+    language, by count descending, ties by first appearance in that
+    language's rows. One distributed rank over (language, order), then each
+    language's numbers are shifted to start at 1 (one offset per language)."""
+    occ = clean.select("language", "index", F.posexplode(words(F.col("title_clean"))).alias("pos", "word"))
+    counts = occ.groupBy("language", "word").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("index", "pos")).alias("first"))
+    ranked, _ = dense_number(
+        counts, [F.col("language").asc(), F.col("n").desc(), F.col("first.index").asc(), F.col("first.pos").asc()],
+        "__rank")
+    first = ranked.groupBy("language").agg(F.min("__rank").alias("__first"))  # one row per language
+    return ranked.join(F.broadcast(first), "language").select(
+        "language", "word", "n", (F.col("__rank") - F.col("__first") + 1).cast("int").alias("word_index"))
+
+
 def top_words(vocab: DataFrame, num_words: int) -> DataFrame:
     """Words usable under the cap: word_index < num_words."""
     return vocab.where(F.col("word_index") < num_words).select("word", "word_index")

@@ -26,6 +26,12 @@ def vocabulary_table(spark: SparkSession, base: str) -> DataFrame:
     return vocabulary(spark, base)[0]
 
 
+def vocabulary_by_language(spark: SparkSession, base: str) -> DataFrame:
+    """Word index per language over kept train rows, to see how much of the
+    vocabulary the two languages share."""
+    return vocab.vocabulary_by_language(clean_train(spark, base))
+
+
 def top_words(spark: SparkSession, base: str) -> DataFrame:
     """Words usable under the vocabulary cap (index < num_words)."""
     return vocab.top_words(vocabulary(spark, base)[0], NUM_WORDS)
@@ -173,3 +179,11 @@ APPROX_TITLE_LENGTH_QUANTILES_SQL = (
     "q AS (SELECT unnest([0.5, 0.9, 0.99]::DOUBLE[]) AS q) "
     "SELECT language, q, arg_min(chars, (abs(smaller - q * n), chars))::INT AS chars FROM r, q GROUP BY language, q"
 )
+
+VOCABULARY_BY_LANGUAGE_SQL = (
+    f"WITH r AS (SELECT language, index, {_words('title_clean')} AS w FROM ({_CLEAN_TRAIN})), "
+    "o AS (SELECT language, index, unnest(w) AS word, generate_subscripts(w, 1) - 1 AS pos FROM r), "
+    "c AS (SELECT language, word, count(*) AS n, min({'i': index, 'p': pos}) AS f FROM o GROUP BY language, word) "
+    "SELECT language, word, n, row_number() OVER (PARTITION BY language ORDER BY n DESC, f.i, f.p)::INT AS word_index "
+    "FROM c"
+)
