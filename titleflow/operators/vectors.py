@@ -129,12 +129,15 @@ def _collect_capped(matrix: DataFrame, num_words: int, dim: int) -> np.ndarray:
 
 
 def pool_title_vectors(padded: DataFrame, matrix: DataFrame, num_words: int, dim: int,
-                       seq_col: str = "padded", keep: Sequence[str] = ("index",)) -> DataFrame:
-    """(keep..., vec): mean of the matrix rows of each padded sequence
-    (index 0 is a zero row). Sequences only hold indexes below num_words, so
+                       seq_col: str = "padded", keep: Sequence[str] = ("index",), how: str = "mean") -> DataFrame:
+    """(keep..., vec): mean (``how='mean'``) or element-wise maximum
+    (``how='max'``) of the matrix rows of each padded sequence (index 0 is a
+    zero row). Sequences only hold indexes below num_words, so
     only that capped block of the matrix is shipped (once per executor, as a
     broadcast) and pooling is one narrow, vectorised pass without a shuffle.
     """
+    if how not in ("mean", "max"):
+        raise ValueError(f"pooling must be 'mean' or 'max', got {how!r}")
     spark = padded.sparkSession
     capped = spark.sparkContext.broadcast(_collect_capped(matrix, num_words, dim))
     keep = list(keep)
@@ -146,7 +149,8 @@ def pool_title_vectors(padded: DataFrame, matrix: DataFrame, num_words: int, dim
             if len(pdf) == 0:
                 continue
             seqs = np.stack(pdf[seq_col].to_numpy()) if len(pdf) else np.zeros((0, 1), dtype=np.int64)
-            pooled = table[seqs.astype(np.int64)].mean(axis=1)
+            rows = table[seqs.astype(np.int64)]
+            pooled = rows.max(axis=1) if how == "max" else rows.mean(axis=1)
             out = pdf[keep].copy()
             out["vec"] = list(pooled)
             yield out
