@@ -10,7 +10,7 @@ The cleaning chain for a title is::
     lower -> strip_comments -> letters_only -> split on blanks ->
     fold_accents -> blank stop words and 1-character tokens -> join
 
-which reproduces the behaviour of the original single-machine cleaner: a
+which is the whole per-title cleaner: a
 regex pass that keeps only letter runs, a transliteration of accented Latin
 letters, and a per-language stop-word list.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 # A markup comment '<!--' (or '<!-') up to the nearest '-->', never crossing a
 # newline. (?d) makes '.' stop only at '\n' (a carriage return may be inside),
-# matching the line semantics of the original cleaner.
+# so a comment never spans lines.
 COMMENT_PATTERN = r"(?d)<!--?.*?-->"
 
 # Every maximal run of characters that are not letters (L*), letter numbers
