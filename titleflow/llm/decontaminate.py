@@ -30,17 +30,23 @@ def text_words(text: Column) -> Column:
 
 
 def fingerprints(words: Column, span: int) -> Column:
-    """Distinct (hash, at): the first smallest hash of each window of ``span`` words; ``at`` counts from 1."""
-    gram = min(GRAM, span)
-    width = span - gram + 1
+    """The smallest hash of each window of ``span`` words, without repeats."""
+    width = span - min(GRAM, span) + 1
+    return let(gram_hashes(words, min(GRAM, span)), lambda hashes: F.when(F.size(hashes) >= width, F.array_distinct(
+        F.transform(F.sequence(F.lit(0), F.size(hashes) - width), lambda i: _least(hashes, i, width)))
+    ).otherwise(F.array().cast("array<bigint>")))
 
-    def lowest(hashes: Column, start: Column) -> Column:
-        return let(F.slice(hashes, start, width), lambda window: let(F.array_min(window), lambda low: F.struct(
-            low.alias("hash"), (start - 1 + F.array_position(window, low)).cast("int").alias("at"))))
 
-    return let(gram_hashes(words, gram), lambda hashes: F.when(F.size(hashes) >= width, F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.size(hashes) - (width - 1)), lambda i: lowest(hashes, i)))
-    ).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>")))
+def _least(hashes: Column, start: Column, width: int) -> Column:
+    window = [F.get(hashes, start + j) for j in range(width)]
+    return F.least(*window) if width > 1 else window[0]
+
+
+def placed_fingerprints(words: Column, span: int) -> Column:
+    """(hash, at) wherever a fingerprint occurs in the text; ``at`` counts words from 1."""
+    return let(gram_hashes(words, min(GRAM, span)), lambda hashes: let(fingerprints(words, span), lambda marks: F.filter(
+        F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), (i + 1).alias("at"))),
+        lambda x: F.array_contains(marks, x["hash"]))))
 
 
 def benchmark_fingerprints(benchmark: DataFrame) -> DataFrame:
@@ -53,7 +59,7 @@ def benchmark_fingerprints(benchmark: DataFrame) -> DataFrame:
         reach = span - min(GRAM, span)
         start = F.greatest(F.col("f.at") - reach, F.lit(1))
         found = items.where(F.col("span") == span).select(
-            "item_id", "span", "words", F.explode(let(F.col("words"), partial(fingerprints, span=span))).alias("f"))
+            "item_id", "span", "words", F.explode(let(F.col("words"), partial(placed_fingerprints, span=span))).alias("f"))
         parts.append(found.select("span", "f.hash", "item_id",
                                   F.slice("words", start, F.col("f.at") - start + span).alias("near"),
                                   (F.col("f.at") - start).alias("back")))
@@ -63,18 +69,20 @@ def benchmark_fingerprints(benchmark: DataFrame) -> DataFrame:
     return saved(reduce(DataFrame.unionByName, parts).distinct(), "benchmark-fingerprints")
 
 
-def _anchors(docs: DataFrame, known: DataFrame) -> DataFrame:
+def _anchors(docs: DataFrame, known: DataFrame, marks: DataFrame) -> DataFrame:
     """Per document with a fingerprint of the benchmark: where it lies and the item's words around it."""
-    spans = [span for (span,) in known.select("span").distinct().collect()]
-    if not spans:
-        return docs.sparkSession.createDataFrame([], "doc_id bigint, anchors array<struct<span:int,at:int,item_id:bigint,"
-                                                     "near:array<string>,back:int>>")
-    prints = let(text_words(F.col("text")), lambda w: F.array(*(
-        F.struct(F.lit(span).alias("span"), fingerprints(w, span).alias("marks")) for span in sorted(spans))))
-    marks = docs.select("doc_id", F.explode(prints).alias("p")).select(
-        "doc_id", "p.span", F.explode("p.marks").alias("m")).select("doc_id", "span", "m.hash", "m.at")
-    hits = marks.join(small_side(known), ["span", "hash"])
-    return saved(hits.groupBy("doc_id").agg(
+    hits = saved(marks.select("doc_id", F.explode("marks").alias("m")).select("doc_id", "m.span", F.explode("m.hashes").alias("hash"))
+                 .join(small_side(known.select("span", "hash").distinct()), ["span", "hash"])
+                 .groupBy("doc_id", "span").agg(F.collect_set("hash").alias("hashes")), "benchmark-hits")
+    found = docs.join(small_side(hits), "doc_id")
+    gram = F.least("span", F.lit(GRAM))
+    placed = F.lit(None)
+    for size in range(GRAM, 0, -1):
+        placed = F.when(gram == size, let(text_words(F.col("text")), lambda w, n=size: F.filter(F.transform(
+            gram_hashes(w, n), lambda h, i: F.struct(h.alias("hash"), (i + 1).alias("at"))),
+            lambda x: F.array_contains("hashes", x["hash"])))).otherwise(placed)
+    places = found.select("doc_id", "span", F.explode(placed).alias("m")).select("doc_id", "span", "m.hash", "m.at")
+    return saved(places.distinct().join(small_side(known), ["span", "hash"]).groupBy("doc_id").agg(
         F.collect_set(F.struct("span", "at", "item_id", "near", "back")).alias("anchors")), "benchmark-anchors")
 
 
@@ -82,8 +90,8 @@ def _shared_windows(words: Column, anchors: Column) -> Column:
     """(start, span, item_id) of the windows around the anchors that equal the item's, word by word."""
     def around(a: Column) -> Column:
         offsets = F.sequence(F.lit(0), F.least(a["back"], a["at"] - 1, a["span"] - 1))
-        same = F.filter(offsets, lambda o: (F.size(F.slice(words, a["at"] - o, a["span"])) == a["span"]) & (
-            F.slice(words, a["at"] - o, a["span"]) == F.slice(a["near"], a["back"] - o + 1, a["span"])))
+        same = F.filter(offsets, lambda o: F.forall(F.sequence(F.lit(0), a["span"] - 1), lambda k: F.coalesce(
+            F.get(words, a["at"] - 1 - o + k) == F.get(a["near"], a["back"] - o + k), F.lit(False))))
         return F.transform(same, lambda o: F.struct((a["at"] - o).alias("start"), a["span"].alias("span"),
                                                     a["item_id"].alias("item_id")))
 
@@ -100,32 +108,36 @@ def _hit_words(windows: Column) -> Column:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with a struct ``found``: n_words, n_hit and the item ids whose windows occur."""
-    anchors = _anchors(docs.select("doc_id", "text"), benchmark_fingerprints(benchmark))
-    marked = docs.join(small_side(anchors.withColumnRenamed("doc_id", "anchored_id")),
-                       F.col("doc_id") == F.col("anchored_id"), "left")
-
-    def found(words: Column) -> Column:
-        windows = F.when(F.col("anchors").isNotNull(), _shared_windows(words, F.col("anchors")))
-        return let(windows, lambda w: F.struct(
-            F.size(words).cast("bigint").alias("n_words"),
-            F.coalesce(_hit_words(w), F.lit(0)).cast("bigint").alias("n_hit"),
-            F.coalesce(F.array_distinct(F.transform(w, lambda x: x["item_id"])),
-                       F.array().cast("array<bigint>")).alias("items")))
-
-    return marked.withColumn("found", let(text_words(F.col("text")), found)).drop("anchors", "anchored_id")
+    """(doc_id, n_words, n_hit, items) per row of ``docs``: its words, those inside windows that it shares with the
+    benchmark, and the ids of the items that have them. A row without an id is reported without hits."""
+    docs, known = docs.select("doc_id", "text"), benchmark_fingerprints(benchmark)
+    spans = sorted(span for (span,) in known.select("span").distinct().collect())
+    per_span = "array<struct<span:int,hashes:array<bigint>>>"
+    marks = saved(docs.select("doc_id", let(text_words(F.col("text")), lambda words: F.struct(
+        F.size(words).cast("bigint").alias("n_words"),
+        F.array(*(F.struct(F.lit(span).alias("span"), fingerprints(words, span).alias("hashes")) for span in spans)).cast(per_span)
+        .alias("marks"))).alias("x")).select("doc_id", "x.*"), "document-fingerprints")
+
+    def found(windows: Column) -> Column:
+        return F.struct(_hit_words(windows).alias("n_hit"), F.array_distinct(F.transform(windows, lambda w: w["item_id"])).alias("items"))
+
+    hits = docs.join(small_side(_anchors(docs, known, marks)), "doc_id").select("doc_id", let(
+        text_words(F.col("text")), lambda words: let(_shared_windows(words, F.col("anchors")), found)).alias("x"))
+    hits = saved(hits.select("doc_id", "x.*").where("n_hit > 0").dropDuplicates(["doc_id"]), "benchmark-passages")
+    return marks.select("doc_id", "n_words").join(small_side(hits), "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
+        F.coalesce("items", F.array().cast(hits.schema["items"].dataType)).alias("items"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no window with the benchmark."""
-    return find_passages(docs, benchmark).where("found.n_hit = 0").select(*docs.columns)
+    hit = saved(find_passages(docs, benchmark).where("n_hit > 0").select("doc_id").distinct(), "contaminated")
+    return docs.join(small_side(hit, 2_000_000), "doc_id", "left_anti").select(*docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, those inside benchmark passages, and a digest of the items found."""
-    found = find_passages(table(spark, folder, "documents").select("doc_id", "text"),
-                          table(spark, folder, "benchmark"))
-    names = F.array_sort(F.transform("found.items", lambda x: x.cast("string")))
-    return found.select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("bigint").alias("n_items"),
-                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
-                        (F.col("found.n_hit") > 0).alias("contaminated"))
+    found = find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    names = F.array_sort(F.transform("items", lambda x: x.cast("string")))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

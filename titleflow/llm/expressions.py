@@ -17,18 +17,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def split_words(text: Column, separators: str) -> Column:
     """The non-empty parts of a text between runs of the separators, a Java character class."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), f"{separators}+"), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{separators}+"), "")
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z only. Texts without other letters take the fast built-in way."""
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+    """Lower-case A-Z only."""
+    return F.translate(text, UPPER, LOWER)
 
 
 def gram_hashes(words: Column, k: int) -> Column:
-    """A 64-bit hash of each run of ``k`` words, by start; empty for shorter texts. ``words`` is bound by ``let``."""
+    """A 64-bit hash of each run of ``k`` words, by start; empty for shorter texts. ``words`` is bound by ``let``.
+
+    Takes single elements: ``slice`` copies the whole array every time."""
     return F.when(F.size(words) >= k, F.transform(
-        F.sequence(F.lit(1), F.size(words) - (k - 1)), lambda i: F.xxhash64(F.slice(words, i, k)))
+        F.sequence(F.lit(0), F.size(words) - k), lambda i: F.xxhash64(*(F.get(words, i + j) for j in range(k))))
     ).otherwise(F.array().cast("array<bigint>"))
 
 
