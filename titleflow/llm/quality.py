@@ -10,6 +10,9 @@ verdicts, and other columns of the input stay as they are.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +28,21 @@ MIN_KEPT_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]"
 #: A sentence end anywhere in the line, perhaps before closing quotes or brackets.
 SENTENCE_END = r"""[.!?:;…]["'”’»)\]]*(?:\s|$)|[。！？]"""
-#: Menus and breadcrumbs: several short entries between bars, arrows or bullets.
-NAVIGATION = r"(?:[^|»•>]{1,40}\s[|»•>]\s){3}"
-#: Symbol runs, shouting, code and the phrases of page furniture.
-BOILERPLATE = (r"(?i)(?:[#*$%&<>]{2,}\S*\s+\S+){3}|(?:!!\s+\S+){3}|lorem ipsum|enable javascript|cookie policy"
-               r"|privacy policy|terms of (?:use|service)|click here|all rights reserved|[{}]")
+#: Between the entries of menus and breadcrumbs.
+NAVIGATION = r" [|»•>] "
+#: Runs of symbols, and shouting.
+NOISE = r"[#*$%&<>]{2,}|!! "
+MOST_MARKS = 2
+"""A line with more of either marks isn't prose."""
+BOILERPLATE = ("lorem ipsum", "enable javascript", "cookie policy", "privacy policy", "terms of use", "terms of service",
+               "click here", "{", "}")
 
 
 def line_passes(line: Column) -> Column:
     """Whether a line reads like prose."""
-    return line.rlike(SENTENCE_END) & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE)
+    marks = [F.size(F.split(line, m, MOST_MARKS + 2)) - 1 > MOST_MARKS for m in (NAVIGATION, NOISE)]
+    furniture = let(F.lower(line), lambda low: reduce(or_, (F.contains(low, F.lit(p)) for p in BOILERPLATE)))
+    return line.rlike(SENTENCE_END) & ~marks[0] & ~marks[1] & ~furniture
 
 
 def _repeated_words(words: Column) -> Column:
