@@ -121,7 +121,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def found(windows: Column) -> Column:
         return F.struct(_hit_words(windows).alias("n_hit"), F.array_distinct(F.transform(windows, lambda w: w["item_id"])).alias("items"))
 
-    hits = docs.join(small_side(_anchors(docs, known, marks)), "doc_id").select("doc_id", let(
+    hits = docs.join(small_side(_anchors(docs, known, marks), 20_000), "doc_id").select("doc_id", let(
         text_words(F.col("text")), lambda words: let(_shared_windows(words, F.col("anchors")), found)).alias("x"))
     hits = saved(hits.select("doc_id", "x.*").where("n_hit > 0").dropDuplicates(["doc_id"]), "benchmark-passages")
     return marks.select("doc_id", "n_words").join(small_side(hits), "doc_id", "left").select(
