@@ -29,7 +29,9 @@ def params_json(runs: DataFrame) -> DataFrame:
     """One row per run: ok (params is a valid JSON object) and one typed
     column per known parameter (null when missing or invalid)."""
     as_map = F.from_json(F.col("params"), T.MapType(T.StringType(), T.StringType()), _STRICT)
-    ok = F.coalesce(as_map.isNotNull(), F.lit(False))
+    # The parser stops at the end of the object; a field behind it is only reached if no other text follows.
+    closed = F.from_json(F.concat(F.lit('{"p":'), "params", F.lit(',"end":1}')), "p map<string,string>, end int", _STRICT)
+    ok = F.coalesce(as_map.isNotNull() & (closed["end"] == 1), F.lit(False))
     typed = F.from_json(F.col("params"), PARAMS_SCHEMA, _STRICT)
     return runs.select(
         "run_id", ok.alias("ok"), typed.alias("p")

@@ -44,34 +44,11 @@ def with_clean_title(df: DataFrame, stop_words: DataFrame, title: str = "title",
     accents folded, stop words of the row's language and 1-character tokens
     blanked, tokens joined with single blanks.
 
-    Small stop lists (the usual case) are inlined as literal sets and the
-    whole cleaning is one projection. Very large lists are joined instead.
+    Stop lists are written by people, so they are inlined as literal sets, which Spark looks up by hash; the whole
+    cleaning is one projection.
     """
-    sets = stop_word_sets(stop_words)
-    tokens = text.title_tokens(F.col(title))
-    if sets is not None:
-        blanked = text.blank_tokens(tokens, F.col("language"), sets, LANGUAGE_CODES)
-        return df.withColumn(out, F.array_join(blanked, " "))
-    return _clean_by_join(df, stop_words, tokens, out)
-
-
-def _clean_by_join(df: DataFrame, stop_words: DataFrame, tokens, out: str) -> DataFrame:
-    """Stop-word blanking against a word table too large to inline: explode
-    tokens, left-join the (lang, word) table, regroup each row's tokens."""
-    rid = "__row_id"
-    base = df.withColumn(rid, F.monotonically_increasing_id())
-    exploded = base.select(rid, language_code().alias("lang"),
-                           F.posexplode(tokens).alias("pos", "token"))
-    stops = stop_words.select("lang", F.col("word").alias("token"), F.lit(True).alias("stop"))
-    flagged = exploded.join(stops, ["lang", "token"], "left")
-    kept = F.when(F.col("stop").isNotNull() | (F.length("token") < 2), F.lit("")).otherwise(F.col("token"))
-    regrouped = flagged.groupBy(rid).agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", kept.alias("t")))), lambda s: s["t"]),
-            " ",
-        ).alias(out)
-    )
-    return base.join(regrouped, rid).drop(rid)
+    blanked = text.blank_tokens(text.title_tokens(F.col(title)), F.col("language"), stop_word_sets(stop_words), LANGUAGE_CODES)
+    return df.withColumn(out, F.array_join(blanked, " "))
 
 
 def clean_titles(train: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -80,10 +57,6 @@ def clean_titles(train: DataFrame, stop_words: DataFrame) -> DataFrame:
     return with_clean_title(kept, stop_words).select("index", "language", "title_clean")
 
 
-def word_list(title_clean) -> "F.Column":
-    return text.words(title_clean)
-
-
 def tokens_by_position(clean: DataFrame) -> DataFrame:
     """(index, pos, token) for every token of title_clean split on single
     blanks; empty tokens kept; '' gives one empty token."""

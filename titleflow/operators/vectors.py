@@ -31,6 +31,10 @@ def source_rank(order: Sequence[str] = DEFAULT_ORDER):
     return out
 
 
+#: A decimal number as float() reads it; Spark's cast also takes suffixes and hexadecimal digits.
+NUMBER = r"[+-]?(\d+\.?\d*([eE][+-]?\d+)?|\.\d+([eE][+-]?\d+)?|(?i:nan|inf|infinity))"
+
+
 def parse_word_vectors(lines: DataFrame, dim: int) -> DataFrame:
     """(source, line_no, word, vec array<float>, ok) for each line whose
     fields after the word all parse as floats (at least one); ok when the
@@ -40,7 +44,7 @@ def parse_word_vectors(lines: DataFrame, dim: int) -> DataFrame:
     parsed = values.try_cast("array<float>")  # element-wise; a field that does not parse becomes null
     out = lines.select(
         "source", "line_no", F.element_at(fields, 1).alias("word"),
-        F.when(F.size(fields) >= 2, parsed).alias("vec"),
+        F.when(F.col("line").rlike(rf"^\s*\S+(\s+{NUMBER})+\s*$"), parsed).alias("vec"),
     )
     return out.where(
         (F.col("word") != "") & F.col("vec").isNotNull()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from titleflow.operators import labels, sampling, titles, vectors, vocab
 from titleflow.plans.common import DIM, NUM_WORDS, SEED, SEQ_SIZE, SMOOTHING, VAL_SIZE, stops, table
-from titleflow.session import checkpoint_root
+from titleflow.session import shared_root
 from titleflow.sources import stage
 
 RAW_COLUMNS = ["index", "title", "language", "category", "label_quality", "listed_at"]
@@ -25,7 +25,7 @@ log = logging.getLogger("titleflow.stages")
 
 
 def _root(spark: SparkSession, root: str | None) -> str:
-    return root or f"{checkpoint_root(spark)}/titleflow/stages"
+    return root or f"{shared_root(spark)}/titleflow/stages"
 
 
 def prepare_params(base: str, sample: int | None = None, val_size: float = VAL_SIZE, seed: int = SEED,
@@ -62,7 +62,7 @@ def prepared(spark: SparkSession, base: str, root: str | None = None, **kw) -> t
     index) next to the class table; the ``_SUCCESS`` marker of the rows table
     is written last, so a stage is complete only when both exist.
     """
-    params = prepare_params(base, **kw)
+    params = prepare_params(base, **kw) | {"input": stage.input_state(spark, base)}
     path = stage.stage_path(_root(spark, root), "prepare", params)
     if not stage.is_complete(spark, f"{path}/rows"):
         rows, cls = build_prepared(spark, base, params)

@@ -27,11 +27,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder as configured: the same in every session.
+
+    Spark keeps its own checkpoints in a new folder below it each time; what is to be found again after a restart
+    belongs here."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return configured.rstrip("/") if configured else checkpoint_root(spark).rpartition("/")[0]
+
+
 def work_path(spark: SparkSession, job: str, *parts: str) -> str:
-    """A stable folder for a job's tables under the checkpoint root.
+    """A stable folder for a job's tables under the shared root.
 
     ``parts`` (input locations, parameters) are hashed into the name so a
     rerun over the same inputs finds and resumes its own output.
     """
     digest = hashlib.sha256("\x1f".join(parts).encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/titleflow/{job}/{digest}"
+    return f"{shared_root(spark)}/titleflow/{job}/{digest}"

@@ -13,11 +13,14 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIV
 
 def read_titles_csv(spark: SparkSession, path: str, labelled: bool = True,
                     multiline: bool = False) -> DataFrame:
-    """Read raw title CSV files (plain or .gz) with the declared schema.
+    """Read raw title CSV files (plain or .gz) by column name, with the declared types;
+    a column that the header lacks is null.
     Doubled quotes inside quoted fields are unescaped. ``multiline`` is only
     needed when titles contain line breaks (it makes files unsplittable)."""
     schema = SCHEMAS["train_titles" if labelled else "test_titles"]
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).schema(schema).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
+    return raw.select(*((F.col(f"`{f.name}`") if f.name in raw.columns else F.lit(None)).try_cast(f.dataType).alias(f.name)
+                        for f in schema))
 
 
 def quarantine_reason():

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def params_key(params: dict) -> str:
@@ -54,15 +54,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+CODE_VERSION = 2
+"""Raised when a stage's results change for the same input, so that older results aren't reused."""
+
+
+def input_state(spark: SparkSession, base: str) -> str:
+    """A digest of the names, sizes and times of all files below ``base``; their contents aren't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+    seen = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "-".join(str(x) for x in (CODE_VERSION, *files.agg(F.count(F.lit(1)), F.sum(seen)).first()))
+
+
 def stage_path(root: str, stage: str, params: dict) -> str:
     return f"{root.rstrip('/')}/{stage}/{params_key(params)}"
 
-
-def materialize(spark: SparkSession, root: str, stage: str, params: dict,
-                build: Callable[[], DataFrame], fmt: str = "parquet") -> DataFrame:
-    """Return the stage's table, computing and writing it only when no
-    complete output exists for these parameters."""
-    path = stage_path(root, stage, params)
-    if not is_complete(spark, path):
-        build().write.mode("overwrite").format(fmt).save(path)
-    return spark.read.format(fmt).load(path)

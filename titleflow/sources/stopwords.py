@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from titleflow.functions.text import fold_accents
 
-# Above this many distinct words a list is no longer inlined into the plan as a
-# literal set; callers switch to a join against the word table instead.
-MAX_INLINE_STOP_WORDS = 200_000
-
 
 def stop_words(stop_lines: DataFrame) -> DataFrame:
     """(lang, word): each line stripped of surrounding white space (blanks and
@@ -33,13 +29,9 @@ def read_stop_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-def stop_word_sets(words: DataFrame, limit: int = MAX_INLINE_STOP_WORDS) -> dict[str, list[str]] | None:
-    """Collect the word table as {lang: words} when it has at most ``limit``
-    rows, else None (the caller then joins instead of inlining)."""
-    rows = words.select("lang", "word").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
+def stop_word_sets(words: DataFrame) -> dict[str, list[str]]:
+    """The word table as {lang: words}."""
     out: dict[str, list[str]] = {}
-    for r in rows:
+    for r in words.select("lang", "word").collect():
         out.setdefault(r["lang"], []).append(r["word"])
     return out

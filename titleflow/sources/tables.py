@@ -72,35 +72,23 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose size grows with the data, and the word-vector lines (millions
-# of lines of hundreds of values in practice); the word lists and lemmas are
-# small.
-ROW_SCALE_TABLES = frozenset({"train_titles", "test_titles", "model_scores", "fit_runs", "epoch_log",
-                              "landed_files", "vector_lines"})
-
-
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table of the title data set with its declared schema.
-
-    A row-scale table whose scan yields fewer partitions than the cluster has
-    cores (a small table in one file or row group) is spread round-robin over
-    the cores, so per-row work is not left to a single task. A large table
-    already has one partition per file split and is read as is."""
+    """Read one table of the title data set with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(base, name))
-    if name in ROW_SCALE_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(base, name))
+
+
+def arrived_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """All that ``stream_table`` has to read so far, as a batch."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{table_path(base, name)}*")
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a file stream: new files named ``<name>.parquet*``
-    landing in ``base`` are picked up as they arrive."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet*")
+    """Read one table as a file stream: the files ``<name>.parquet*`` in ``base``, or those in folders of that name,
+    are picked up as they arrive."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base.rstrip("/"))
+    return reader.parquet(f"{table_path(base, name)}*")

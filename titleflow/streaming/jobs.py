@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from titleflow.functions.text import words
 from titleflow.operators import history, titles, vocab
-from titleflow.plans.common import NUM_WORDS, clean_train, stops, table
+from titleflow.plans.common import NUM_WORDS, clean_train, stops
 from titleflow.plans.history_jobs import BEST_EPOCH_SQL as _BEST_EPOCH
 from titleflow.plans.history_jobs import EARLY_STOP_SQL as _EARLY_STOP
 from titleflow.plans.source_jobs import CHECK_LANDED_FILES_SQL as _CHECK_LANDED_FILES
@@ -35,7 +35,7 @@ from titleflow.plans.sql_fragments import words as _words
 from titleflow.plans.vocab_jobs import TOP_WORDS_SQL as _TOP_WORDS
 from titleflow.session import work_path
 from titleflow.sources import landing
-from titleflow.sources.tables import stream_table
+from titleflow.sources.tables import arrived_table, stream_table
 
 log = logging.getLogger("titleflow.streaming")
 
@@ -103,7 +103,7 @@ def stream_category_counts(spark: SparkSession, base: str, out: str | None = Non
              .queryName("stream_category_counts").start(f"{root}/closed"))
     _run(query)
     closed = spark.read.schema("window_start timestamp, category string, rows long").parquet(f"{root}/closed")
-    static = titles.keep_languages(table(spark, base, "train_titles")).where(F.col("category").isNotNull())
+    static = titles.keep_languages(arrived_table(spark, base, "train_titles")).where(F.col("category").isNotNull())
     everything = _window_counts(static).select(F.col("w.start").alias("window_start"), "category", "rows")
     still_open = everything.join(closed.select("window_start", "category"), ["window_start", "category"], "left_anti")
     return closed.unionByName(still_open)
@@ -212,10 +212,8 @@ def stream_landed_check(spark: SparkSession, base: str, out: str | None = None)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         _upsert_batches(f"{root}/verdicts")(batch, batch_id)
-        bad = [r["path"] for r in landing.size_mismatches(batch).select("path").limit(51).collect()]
-        if bad:
-            log.warning("landing mismatch in batch %d: %s%s", batch_id, ", ".join(bad[:50]),
-                        " ..." if len(bad) > 50 else "")
+        for r in landing.size_mismatches(batch).select("path").toLocalIterator():
+            log.warning("landing mismatch in batch %d: %s", batch_id, r["path"])
 
     query = (latest.writeStream.outputMode("update").foreachBatch(update)
              .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
