@@ -73,9 +73,9 @@ def _judged(text: Column) -> Column:
     return F.struct(let(split_words(text, SPACE), of_words).alias("w"), let(lines, of_lines).alias("l"))
 
 
-def judge_documents(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with a struct ``verdict``: counts, base_failed, clean_text and kept."""
-    text = F.coalesce(F.col("text"), F.lit(""))
+def judge_text(text: Column) -> Column:
+    """The verdict on a text: counts, base_failed, clean_text and kept."""
+    text = F.coalesce(text, F.lit(""))
     symbols = F.length(text) - F.length(F.regexp_replace(text, f"{SYMBOLS}+", ""))
 
     def verdict(j: Column) -> Column:
@@ -87,15 +87,22 @@ def judge_documents(docs: DataFrame) -> DataFrame:
                         w["n_repeat_words"].alias("n_repeat_words"), failed.alias("base_failed"),
                         lines["clean_text"].alias("clean_text"), (~failed & enough).alias("kept"))
 
-    return docs.withColumn("verdict", let(_judged(text), verdict))
+    return let(_judged(text), verdict)
+
+
+def judge_documents(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` with its verdict in the column ``verdict``."""
+    return docs.withColumn("verdict", judge_text(F.col("text")))
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with failed lines taken out; the columns stay those of ``docs``."""
-    judged = judge_documents(docs).where("verdict.kept")
-    changed = {"text": F.col("verdict.clean_text")}
+    # Exploding the kept verdicts judges each text once; a filter on a computed column would judge it again.
+    kept = F.filter(F.array(judge_text(F.col("text"))), lambda v: v["kept"])
+    judged = docs.select(*docs.columns, F.explode(kept).alias("_verdict"))
+    changed = {"text": F.col("_verdict.clean_text")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.length("verdict.clean_text").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.length("_verdict.clean_text").cast(docs.schema["n_chars"].dataType)
     return judged.withColumns(changed).select(*docs.columns)
 
 
