@@ -8,11 +8,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from titleflow.llm import (components, count_tree, cutting_stock, decontaminate, language, licences, near_duplicates, packing,
                            preferences, quality, token_counts, tokens, toxicity, web_archives)
+from titleflow.llm.words import BLOCK_BYTES, blocks
 
 WORDS = "river stone cloud amber field north quiet lamp seven harbour violet copper maple winter signal".split()
 
@@ -226,3 +228,12 @@ def test_archives_round_trip(spark, tmp_path, version):
     assert got[3]["refers_to"] == got[0]["record_id"] and got[3]["digest"] == got[0]["digest"]
     assert [bytes(r["payload"]) for r in got] == [b"" if i == 3 else b for i, b in enumerate(bodies)]
     assert got[0]["date"] == "2020-01-02T03:04:05Z"
+
+
+def test_blocks_hold_every_row_once_in_order():
+    texts = [None, "", "é" * 700_000, "a", "b" * 400_000, "c" * 700_000, "d"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    found = list(blocks([batch.slice(0, 0), batch, batch.slice(3)]))
+    assert [t for _, part in found for t in part] == [t or "" for t in texts + texts[3:]]
+    assert [i for part, _ in found for i in part.column("doc_id").to_pylist()] == [*range(7), *range(3, 7)]
+    assert all(len(part) == 1 or sum(len(t.encode()) for t in part) <= BLOCK_BYTES for _, part in found)

@@ -27,12 +27,13 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer: str) -> WordMemory:
-    """The ids of each word as little-endian bytes, two an id where that is enough. Kept between a worker's tasks."""
+def word_ids(tokenizer: str) -> tuple[WordMemory, np.dtype]:
+    """The ids of each word as little-endian bytes, two an id where that is enough, and their type. Kept between a
+    worker's tasks."""
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
-    kind = id_type(model.get_vocab_size())
+    kind = np.dtype("<u2" if model.get_vocab_size() <= 1 << 16 else "<u4")
 
     def encode(words: list[bytes]) -> list[bytes]:
         out = []
@@ -44,15 +45,11 @@ def word_ids(tokenizer: str) -> WordMemory:
             out += [ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return out
 
-    return WordMemory(encode)
-
-
-def id_type(vocabulary: int) -> str:
-    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+    return WordMemory(encode), kind
 
 
 def encode_texts(texts: list[str], tokenizer: str) -> Iterator[bytes]:
-    memory = word_ids(tokenizer)
+    memory, _ = word_ids(tokenizer)
     split = [END_MARKS.sub(rb" \1", t.encode("utf-8", "replace").lower()).split() for t in texts]
     memory.learn({w for words in split for w in words})
     for words in split:
@@ -62,9 +59,7 @@ def encode_texts(texts: list[str], tokenizer: str) -> Iterator[bytes]:
 def token_rows(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """(doc_id, n, ids) per document: its token ids and ``end_id`` behind them. A null text has the latter only."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        kind = np.dtype(id_type(Tokenizer.from_str(tokenizer).get_vocab_size()))
+        _, kind = word_ids(tokenizer)
         end = np.array([end_id], dtype=kind).tobytes()
         for batch, texts in blocks(batches):
             ids = [x + end for x in encode_texts(texts, tokenizer)]

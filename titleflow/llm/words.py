@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-BLOCK_CHARS = 4_000_000
-"""Texts are taken in blocks of about so many characters, which bounds a task's memory."""
+BLOCK_BYTES = 1_000_000
+"""Texts are taken in blocks of about so many bytes, which bounds a task's memory."""
 
 
 def blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of the batches with few enough characters, and their texts; a null text is empty."""
+    """Slices of the batches with few enough bytes of text, and their texts; a null text is empty."""
     for batch in batches:
-        sizes = batch.column(text).fill_null("").cast(pa.large_string())
-        ends = sizes.offsets.to_numpy() if hasattr(sizes, "offsets") else None
-        values = sizes.to_pylist()
-        start, held = 0, 0
-        for i, value in enumerate(values):
-            held += len(value)
-            if held >= BLOCK_CHARS or i == len(values) - 1:
-                yield batch.slice(start, i + 1 - start), values[start:i + 1]
-                start, held = i + 1, 0
+        texts = batch.column(text).fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start, done = 0, 0
+        while start < len(ends):
+            end = max(start + 1, int(np.searchsorted(ends, done + BLOCK_BYTES, "right")))
+            yield batch.slice(start, end - start), texts.slice(start, end - start).to_pylist()
+            start, done = end, ends[end - 1]
 
 
 class WordMemory(dict):
