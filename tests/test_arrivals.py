@@ -37,7 +37,7 @@ def test_input_state_follows_the_files(spark, tmp_path):
 
 def test_saved_model_keeps_its_class_names(spark, sf001, tmp_path):
     path = f"{tmp_path}/model"
-    params = {"smoothing": 0.05, "words": 500}
+    params = {"smoothing": 0.05, "features": 500}
     first = model_jobs.load_or_fit(spark, sf001, path, params)[1].table.select("class_idx", "category")
     # A later call has other train titles; the saved names must not follow them.
     again = model_jobs.load_or_fit(spark, str(tmp_path / "gone"), path, params)[1].table.select("class_idx", "category")
