@@ -3,7 +3,7 @@
 Each stage is written as Parquet to the shared checkpoint folder before the next one reads it:
 
 1. quality: lines that don't read like prose go, and documents that lose too much of their text or repeat themselves.
-2. language: documents without letters, or of no clear language, go.
+2. language: documents without letters, of no clear language, in a mixture of languages or in one that wasn't learned, go.
 3. near duplicates: one document of each group with similar five-word shingles stays.
 4. benchmarks: documents that share ten words in a row with a benchmark item go.
 5. packing: the rest is tokenized and packed into full sequences.
@@ -23,6 +23,10 @@ from titleflow.llm.tables import saved, small_side, table
 from titleflow.llm.tokens import tokenizer_json
 
 LEAST_LANGUAGE_SCORE = 0.5
+LEAST_AGREEMENT = 0.65
+"""Share of a document's letters in words that favour its language. Mixtures in halves have 0.4 to 0.65, others mostly over 0.9."""
+MOST_SHORTFALL = 1.0
+"""How much less likely a letter may be than is usual in the language, as a natural logarithm."""
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +34,9 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    unclear = predict_languages(docs).where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE))
+    unclear = predict_languages(docs).where(
+        (F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE) | (F.col("agreement") < LEAST_AGREEMENT)
+        | (F.col("shortfall") > MOST_SHORTFALL))
     unclear = small_side(saved(unclear.select("doc_id").distinct(), "unclear-language"), 2_000_000)
     return docs.join(unclear, "doc_id", "left_anti").select(*docs.columns)
 

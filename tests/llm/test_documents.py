@@ -12,8 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from titleflow.llm import (components, count_tree, cutting_stock, decontaminate, language, licences, near_duplicates, packing,
                            preferences, quality, token_counts, tokens, toxicity, web_archives)
+from titleflow.llm.samples import is_held_out
 from titleflow.llm.words import BLOCK_BYTES, blocks
 
 WORDS = "river stone cloud amber field north quiet lamp seven harbour violet copper maple winter signal".split()
@@ -170,6 +172,24 @@ def test_segmentations_are_all_summed():
     codes = next(language._by_length(["ab"]))[1]
     total = language.Segmenter(pieces).forward(codes, chances)[0][-1][0, 0]
     assert total == pytest.approx(.2 * .3 * .1 + .2 * .2 + .2 * .1)
+def test_only_texts_of_a_clear_language_stay(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    words = {lang: [w for r in docs.where(F.col("lang") == lang).orderBy("doc_id").limit(40).collect() for w in language.text_words(r["text"])]
+             for lang in ("en", "fr", "de", "es")}
+    rng, made = random.Random(3), []
+    for a, b in itertools.combinations(words, 2):  # Made-up mixtures: in halves, and word by word.
+        x, y = words[a][500:600], words[b][500:600]
+        made += [" ".join(x + y), " ".join(w for pair in zip(x, y, strict=True) for w in pair)]
+    made.append("De volgende ochtend ging de oude visser vroeg van huis en liep langs het strand naar de boot")
+    made.append("La mattina seguente il vecchio pescatore uscì presto di casa e camminò lungo la spiaggia")
+    made.append(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)))
+    mixed = spark.createDataFrame([(10_000_000 + i, t, None) for i, t in enumerate(made)], docs.schema)
+    kept = corpus_pipeline.language(spark, docs.unionByName(mixed), "").select("doc_id").cache()
+    assert kept.where("doc_id >= 10000000").count() == 0
+    clean = docs.where(is_held_out(F.col("doc_id")) & F.col("text").rlike(r"\p{L}"))
+    assert clean.join(kept, "doc_id").count() >= 0.97 * clean.count()
+
+
 
 
 def test_neutral_mentions_of_a_group_are_not_toxic(spark):

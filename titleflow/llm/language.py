@@ -4,6 +4,10 @@ The pieces come from a public vocabulary. Each language has its own piece probab
 maximisation from labelled texts. A word's probability in a language is the sum over all its segmentations, which a
 forward pass computes; a text's is the product over its words. The predicted language is the most likely one, and the score its share.
 
+The score is close to 1 for any text of some length, so two more measures tell whether the text is in that language at all. ``agreement``
+is the share of its letters in words that no other language makes likelier: about half in a mixture of two languages. ``shortfall`` is how
+much lower the mean log probability of a letter is than in the texts learned from: high in languages that were not learned, and in noise.
+
 Words are runs of letters, lower-cased. A null text, or one without a letter, is ``und`` with score 0, and so is every
 text when no labelled text exists. Ties go to the language first in the alphabet. Rows are judged one by one.
 """
@@ -126,8 +130,9 @@ def _segmenter(pieces: tuple[str, ...]) -> Segmenter:
     return Segmenter(list(pieces))
 
 
-def learn_languages(docs: DataFrame, pieces: list[str], per_language: int = DOCUMENTS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
-    """(languages, probabilities by piece and language) from the texts and ``lang`` of ``docs``.
+def learn_languages(docs: DataFrame, pieces: list[str], per_language: int = DOCUMENTS_PER_LANGUAGE) -> tuple[list[str], np.ndarray, dict[str, float]]:
+    """(languages, probabilities by piece and language, mean log probability of a letter by language) from the texts and ``lang``
+    of ``docs``.
 
     The driver holds the probabilities: one number per piece and language."""
     pieces = tuple(pieces)
@@ -166,11 +171,23 @@ def learn_languages(docs: DataFrame, pieces: list[str], per_language: int = DOCU
         for piece, lang, n in expected.collect():
             counts[piece, lang] += n
         weights = np.vstack([counts / counts.sum(0), np.zeros(len(languages))])
-    return languages, weights
+
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _segmenter(pieces)
+        for batch in batches:
+            for lang, own in batch.to_pandas().groupby("lang"):
+                k, times, chance, letters = column[lang], own["n"].to_numpy(), 0.0, 0
+                for at, codes in _by_length(own["word"].tolist()):
+                    chance += float(times[at] @ np.log(model.forward(codes, weights[:, k:k + 1])[0][-1][:, 0]))
+                    letters += int(times[at].sum()) * codes.shape[1]
+                yield pa.RecordBatch.from_pydict({"lang": [lang], "chance": [chance], "letters": [letters]})
+
+    usual = words.mapInArrow(chances, "lang string, chance double, letters bigint").groupBy("lang").agg(F.sum("chance") / F.sum("letters"))
+    return languages, weights, dict(usual.collect())
 
 
 def identify_languages(docs: DataFrame, languages: list[str], weights: np.ndarray, pieces: list[str]) -> DataFrame:
-    """(doc_id, lang_pred, score) per row of ``docs``."""
+    """(doc_id, lang_pred, score, agreement, chance) per row of ``docs``; ``chance`` is the mean log probability of a letter."""
     pieces = tuple(pieces)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,26 +204,36 @@ def identify_languages(docs: DataFrame, languages: list[str], weights: np.ndarra
             at = np.array([seen.setdefault(w, len(seen)) for words in split for w in words], np.int64)
             memory.learn(seen)
             scores = np.frombuffer(b"".join(map(memory.__getitem__, seen)), np.float32).reshape(-1, max(1, len(languages)))
-            ends, names, shares = np.cumsum([0] + [len(w) for w in split]), [], []
+            favoured, letters = scores.max(1, initial=-np.inf), np.array([len(w) + 1 for w in seen], np.int64)
+            ends, names, measures = np.cumsum([0] + [len(w) for w in split]), [], []
             for start, end in zip(ends[:-1], ends[1:], strict=True):
                 if start == end or not languages:
                     names.append("und")
-                    shares.append(0.0)
+                    measures.append((0.0, 0.0, None))
                     continue
-                total = scores[at[start:end]].sum(0, dtype=np.float64)
-                names.append(languages[int(total.argmax())])
-                shares.append(float(1 / np.exp(total - total.max()).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(shares, pa.float64())],
-                                             names=["doc_id", "lang_pred", "score"])
+                own = at[start:end]
+                total, size = scores[own].sum(0, dtype=np.float64), letters[own]
+                best = int(total.argmax())
+                names.append(languages[best])
+                measures.append((float(1 / np.exp(total - total[best]).sum()),
+                                 float(size @ (scores[own, best] >= favoured[own]) / size.sum()), float(total[best] / size.sum())))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(names, pa.string()), *(pa.array([m[i] for m in measures], pa.float64()) for i in range(3))],
+                names=["doc_id", "lang_pred", "score", "agreement", "chance"])
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id bigint, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(
+        rows, "doc_id bigint, lang_pred string, score double, agreement double, chance double")
 
 
 def predict_languages(docs: DataFrame) -> DataFrame:
-    """(doc_id, lang_pred, score), learned from the labelled documents that aren't held out."""
+    """(doc_id, lang_pred, score, agreement, shortfall), learned from the labelled documents that aren't held out."""
     pieces = vocabulary_pieces()
-    languages, weights = learn_languages(docs.where(~is_held_out(F.col("doc_id"))), pieces)
-    return identify_languages(docs, languages, weights, pieces)
+    languages, weights, usual = learn_languages(docs.where(~is_held_out(F.col("doc_id"))), pieces)
+    expected = F.lit(0.0)
+    for lang, chance in usual.items():
+        expected = F.when(F.col("lang_pred") == lang, chance).otherwise(expected)
+    return identify_languages(docs, languages, weights, pieces).select(
+        "doc_id", "lang_pred", "score", "agreement", (expected - F.col("chance")).alias("shortfall"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
