@@ -228,7 +228,7 @@ def test_shared_turns_are_the_prompt(spark):
 @pytest.mark.parametrize("version", ["1", "2"])
 def test_archives_round_trip(spark, tmp_path, version):
     same = b"x" * 150 + b"\r\n\r\nWARC/1.1\r\n\r\n\n\n"
-    bodies = [same, b"", b"short", same, "é\r\n\r\n".encode() * 40, b"short", b"\n"]
+    bodies = [same, b"", b"short", same, "é\r\n\r\n".encode() * 40, b"short", b"\n", b"<p>\r\n</p>\r\n", b"\r\n", b"a\r\n\r\n\r\n", b"end\r\n"]
     def record(url: str, content: bytes) -> bytes:
         more = "" if version == "1" else " 200 - - 0 file"
         return f"{url} 1.2.3.4 20200102030405 text/html{more} {len(content)}\n".encode() + content + b"\n"
@@ -239,12 +239,12 @@ def test_archives_round_trip(spark, tmp_path, version):
     head = f"filedesc://a.arc 0.0.0.0 20200101000000 text/plain {len(about)}\n".encode() if version == "1" else \
         f"filedesc://a.arc 0.0.0.0 20200101000000 text/plain 200 - - 0 a.arc {len(about)}\n".encode()
     (tmp_path / "in" / "a.arc.gz").write_bytes(gzip.compress(head + about + b"\n" + b"".join(
-        record(f"http://a/{i}", b"HTTP/1.1 200 OK\r\nX: y\r\n\r\n" + b) for i, b in enumerate(bodies))))
+        record(f"http://a/{i:02}", b"HTTP/1.1 200 OK\r\nX: y\r\n\r\n" + b) for i, b in enumerate(bodies))))
     arc = web_archives.read_arc(spark, str(tmp_path / "in"))
     assert [bytes(r["payload"]) for r in arc.orderBy("url").collect()] == bodies
     web_archives.write_warc(web_archives.to_warc(arc, F.col("url")), str(tmp_path / "out"))
     got = web_archives.read_warc(spark, str(tmp_path / "out")).orderBy("url").collect()
-    assert [r["record_type"] for r in got] == ["response"] * 3 + ["revisit"] + ["response"] * 3
+    assert [r["record_type"] for r in got] == ["response"] * 3 + ["revisit"] + ["response"] * 7
     assert got[3]["refers_to"] == got[0]["record_id"] and got[3]["digest"] == got[0]["digest"]
     assert [bytes(r["payload"]) for r in got] == [b"" if i == 3 else b for i, b in enumerate(bodies)]
     assert got[0]["date"] == "2020-01-02T03:04:05Z"

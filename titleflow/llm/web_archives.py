@@ -30,9 +30,13 @@ ARC_FIELDS = {
 
 def declared_blocks(parts: Iterator[bytes], between: bytes, length_of) -> Iterator[tuple[object, bytes]]:
     """(header, block) of records whose headers declare the length of the block behind them. ``parts`` is the file, split
-    at ``between``; ``length_of`` reads a header and returns what it says and the length, or None for an empty line."""
-    for part in parts:
-        read = length_of(part)
+    at ``between``; ``length_of`` reads a header and returns what it says and the length, or None for an empty line.
+
+    A block whose last bytes begin like ``between`` is split too early, so its last part runs into the next record: what lies behind
+    the declared length is read as that record's header."""
+    ahead = None
+    while (part := next(parts, None) if ahead is None else ahead) is not None:
+        ahead, read = None, length_of(part)
         if read is None:
             continue
         header, length = read
@@ -44,7 +48,10 @@ def declared_blocks(parts: Iterator[bytes], between: bytes, length_of) -> Iterat
                 raise ValueError(f"the archive ends inside a record of {length} bytes: {part[:200]!r}")
             block.append(more)
             held += len(between) + len(more)
-        yield header, between.join(block)[:length]
+        whole = between.join(block)
+        if held > length:
+            ahead = whole[length:].removeprefix(between)
+        yield header, whole[:length]
 
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
