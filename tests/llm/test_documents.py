@@ -222,6 +222,18 @@ def test_shared_turns_are_the_prompt(spark):
     assert one["prompt"].count("<|end|>") == 3 and one["chosen"] == "<|assistant|>\nyes<|end|>\n"
     span = one["rejected_mask"][0]
     assert one["rejected"][span["start"]:span["start"] + span["length"]] == "no<|end|>\n"
+def test_toxicity_scores_do_not_depend_on_the_sample_size(spark):
+    rows = []
+    for i in range(3000):  # Made-up labels: a tenth is toxic, and "rude" comes with either label equally often.
+        toxic = i % 10 == 0
+        rude = i % 20 == 0 if toxic else i % 20 == 1
+        rows.append((i, int(toxic), f"{text(i, 12)} {'rude' if rude else 'idiot' if toxic else 'neighbour'}"))
+    data = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
+    probe = spark.createDataFrame([(1, "a rude answer")], "doc_id long, text string")
+    whole, part = (toxicity.score_toxicity(probe, *toxicity.learn_toxicity(data, data, per_label=n)).first()["score"] for n in (8000, 300))
+    assert abs(whole - part) < 0.15 and part < toxicity.THRESHOLD
+
+
     assert two["chosen"] == two["rejected"] == "" and two["chosen_mask"] == []
 
 

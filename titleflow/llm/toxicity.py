@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titleflow.llm.samples import bounded_per_class, is_held_out
+from titleflow.llm.samples import class_shares, is_held_out, sampled
 from titleflow.llm.tables import saved, small_side, table
 from titleflow.llm.words import WordMemory, blocks
 
@@ -60,19 +60,22 @@ def _margin(texts: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*texts, np.empty(0, np.int64)]).astype(np.int64), np.repeat(np.arange(n), [len(t) for t in texts])
 
 
-def fit_weights(texts: list[np.ndarray], others: list[np.ndarray], toxic: np.ndarray, features: int,
+def fit_weights(texts: list[np.ndarray], others: list[np.ndarray], toxic: np.ndarray, features: int, times: np.ndarray | None = None,
                 swap_penalty: float = 10.0, shrink: float = 1e-4, steps: int = 400) -> np.ndarray:
     """One weight per feature, and the constant last. ``texts`` and ``others`` are the features of each text and
-    of its copy that names another group. Gradient descent with Adam over all rows."""
+    of its copy that names another group; ``times`` says how many texts each stands for, by default one. Gradient descent with
+    Adam over all rows."""
     n = len(texts)
+    times = np.ones(n) if times is None else times
+    part = times / times.sum()
     (own, own_row), (other, other_row) = _margin(texts, n), _margin(others, n)
     weights, mean, square = np.zeros(features + 1), np.zeros(features + 1), np.zeros(features + 1)
-    weights[-1] = np.log((toxic.sum() + 0.5) / (n - toxic.sum() + 0.5))
+    weights[-1] = np.log((times @ toxic + 0.5) / (times @ (1 - toxic) + 0.5))
     for step in range(1, steps + 1):
         score = np.bincount(own_row, weights[own], n)
         gap = score - np.bincount(other_row, weights[other], n)
-        error = (_sigmoid(score + weights[-1]) - toxic) / n
-        pull = 2 * swap_penalty * gap / n
+        error = (_sigmoid(score + weights[-1]) - toxic) * part
+        pull = 2 * swap_penalty * gap * part
         slope = np.bincount(own, (error + pull)[own_row], features + 1) - np.bincount(other, pull[other_row], features + 1)
         slope[-1] = error.sum()
         slope[:-1] += shrink * weights[:-1]
@@ -83,9 +86,11 @@ def fit_weights(texts: list[np.ndarray], others: list[np.ndarray], toxic: np.nda
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
                    per_label: int = DOCUMENTS_PER_LABEL) -> tuple[dict[str, int], np.ndarray]:
-    """(features, weights) from the texts of ``docs`` that ``labels`` marks. A bounded sample of labels is fitted on."""
-    marked = saved(bounded_per_class(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "toxic", "doc_id", per_label)
-                   .dropDuplicates(["doc_id"]), "toxicity-labels")
+    """(features, weights) from the texts of ``docs`` that ``labels`` marks. A bounded sample of each label is fitted on, in which
+    a text counts for all that it stands for: scores then don't depend on how many labels there are."""
+    labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    shares = class_shares(labels, "toxic", per_label)
+    marked = saved(sampled(labels, "toxic", "doc_id", shares).dropDuplicates(["doc_id"]), "toxicity-labels")
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches):
@@ -127,7 +132,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, groups: tuple[tuple[str,
 
     fitted = texts.mapInArrow(encode, "toxic int, own array<int>, other array<int>").toArrow()
     own, other = ([np.array(x, np.int64) for x in fitted.column(c).to_pylist()] for c in ("own", "other"))
-    return index, fit_weights(own, other, fitted.column("toxic").to_numpy().astype(float), len(index))
+    toxic = fitted.column("toxic").to_numpy().astype(float)
+    return index, fit_weights(own, other, toxic, len(index), np.where(toxic == 1, 1 / shares[1], 1 / shares[0]))
 
 
 def score_toxicity(docs: DataFrame, index: dict[str, int], weights: np.ndarray) -> DataFrame:
