@@ -125,6 +125,16 @@ def test_benchmark_words_equal_brute_force(spark, docs):
     assert decontaminate.find_passages(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_short_benchmark_items_remove_nothing(spark):
+    shared = text(3, 12)
+    rows = [(1, f"Yes it is true or false {text(4, 20)}"), (2, f"yes {shared} end"), (3, None)]
+    items = [(1, "Yes"), (2, "True or false"), (3, shared), (4, None)]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert {r["doc_id"] for r in decontaminate.remove_contaminated(docs, benchmark).collect()} == {1, 3}
+    found = decontaminate.find_passages(docs, benchmark).where("doc_id = 1").first()
+    assert set(found["items"]) == {1, 2}
+
+
 def test_quality_counts_equal_brute_force(docs):
     split = re.compile(r"[^\x20\x09-\x0D]+")
     for r in quality.judge_documents(docs).collect():

@@ -130,8 +130,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no window with the benchmark."""
-    hit = saved(find_passages(docs, benchmark).where("n_hit > 0").select("doc_id").distinct(), "contaminated")
+    """The documents that share no ``SPAN`` words in a row with the benchmark. Shorter items remove nothing, as their few words
+    also occur in texts that never saw the benchmark."""
+    long = benchmark.where(F.size(text_words(F.col("text"))) >= SPAN)
+    hit = saved(find_passages(docs, long).where("n_hit > 0").select("doc_id").distinct(), "contaminated")
     return docs.join(small_side(hit, 2_000_000), "doc_id", "left_anti").select(*docs.columns)
 
 
