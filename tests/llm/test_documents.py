@@ -172,16 +172,6 @@ def test_held_out_languages(spark, data_dir):
     assert got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
-def test_texts_without_letters_have_no_language(docs):
-    got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language.identify_languages(docs, ["en"], np.full((2, 1), 0.5), ["a"]).collect()}
-    assert got[0] == got[1] == got[2] == ("und", 0.0) and got[3] == ("en", 1.0)
-
-
-def test_segmentations_are_all_summed():
-    pieces, chances = ["▁", "a", "b", "ab", "▁a"], np.array([[.2], [.3], [.1], [.2], [.2], [0]])
-    codes = next(language._by_length(["ab"]))[1]
-    total = language.Segmenter(pieces).forward(codes, chances)[0][-1][0, 0]
-    assert total == pytest.approx(.2 * .3 * .1 + .2 * .2 + .2 * .1)
 def test_only_texts_of_a_clear_language_stay(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
     words = {lang: [w for r in docs.where(F.col("lang") == lang).orderBy("doc_id").limit(40).collect() for w in language.text_words(r["text"])]
@@ -200,6 +190,23 @@ def test_only_texts_of_a_clear_language_stay(spark, data_dir):
     assert clean.join(kept, "doc_id").count() >= 0.97 * clean.count()
 
 
+def test_texts_without_letters_have_no_language(docs):
+    got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language.identify_languages(docs, ["en"], np.full((2, 1), 0.5), ["a"]).collect()}
+    assert got[0] == got[1] == got[2] == ("und", 0.0) and got[3] == ("en", 1.0)
+
+
+def test_segmentations_are_all_summed():
+    pieces, chances = ["▁", "a", "b", "ab", "▁a"], np.array([[.2], [.3], [.1], [.2], [.2], [0]])
+    codes = next(language._by_length(["ab"]))[1]
+    total = language.Segmenter(pieces).forward(codes, chances)[0][-1][0, 0]
+    assert total == pytest.approx(.2 * .3 * .1 + .2 * .2 + .2 * .1)
+
+
+def test_long_pieces_take_part():
+    assert "▁straightforward" in language.vocabulary_pieces()
+    pieces, chances = ["▁", "a", "▁aaaaaaaaa"], np.array([[.1], [.1], [.8], [0]])
+    total = language.Segmenter(pieces).forward(next(language._by_length(["a" * 9]))[1], chances)[0][-1][0, 0]
+    assert total == pytest.approx(.8 + .1 ** 10)
 
 
 def test_neutral_mentions_of_a_group_are_not_toxic(spark):
@@ -215,6 +222,18 @@ def test_neutral_mentions_of_a_group_are_not_toxic(spark):
     assert abs(score[1] - score[2]) < 0.05 and score[1] < 0.5 < score[3] and score[4] is not None
 
 
+def test_toxicity_scores_do_not_depend_on_the_sample_size(spark):
+    rows = []
+    for i in range(3000):  # Made-up labels: a tenth is toxic, and "rude" comes with either label equally often.
+        toxic = i % 10 == 0
+        rude = i % 20 == 0 if toxic else i % 20 == 1
+        rows.append((i, int(toxic), f"{text(i, 12)} {'rude' if rude else 'idiot' if toxic else 'neighbour'}"))
+    data = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
+    probe = spark.createDataFrame([(1, "a rude answer")], "doc_id long, text string")
+    whole, part = (toxicity.score_toxicity(probe, *toxicity.learn_toxicity(data, data, per_label=n)).first()["score"] for n in (8000, 300))
+    assert abs(whole - part) < 0.15 and part < toxicity.THRESHOLD
+
+
 def test_licence_rules_need_their_order(spark):
     grant, condition = (next(s for s, i in licences.SENTENCES.items() if i == n) for n in ("mit-grant", "mit-condition"))
     rows = [f"{grant}. Other.\n{condition}.", f"{condition}. {grant}.", "No end here\nReleased under the MIT License.", None, "",
@@ -232,18 +251,6 @@ def test_shared_turns_are_the_prompt(spark):
     assert one["prompt"].count("<|end|>") == 3 and one["chosen"] == "<|assistant|>\nyes<|end|>\n"
     span = one["rejected_mask"][0]
     assert one["rejected"][span["start"]:span["start"] + span["length"]] == "no<|end|>\n"
-def test_toxicity_scores_do_not_depend_on_the_sample_size(spark):
-    rows = []
-    for i in range(3000):  # Made-up labels: a tenth is toxic, and "rude" comes with either label equally often.
-        toxic = i % 10 == 0
-        rude = i % 20 == 0 if toxic else i % 20 == 1
-        rows.append((i, int(toxic), f"{text(i, 12)} {'rude' if rude else 'idiot' if toxic else 'neighbour'}"))
-    data = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
-    probe = spark.createDataFrame([(1, "a rude answer")], "doc_id long, text string")
-    whole, part = (toxicity.score_toxicity(probe, *toxicity.learn_toxicity(data, data, per_label=n)).first()["score"] for n in (8000, 300))
-    assert abs(whole - part) < 0.15 and part < toxicity.THRESHOLD
-
-
     assert two["chosen"] == two["rejected"] == "" and two["chosen_mask"] == []
 
 

@@ -31,7 +31,6 @@ from titleflow.llm.words import WordMemory, blocks
 
 DOCUMENTS_PER_LANGUAGE = 2000
 """The models are fitted on about so many texts of each language at most."""
-PIECE_CHARS = 6
 WORD_CHARS = 32
 """Longer runs of letters, as in scripts without blanks, are scored in parts of this length."""
 ROUNDS = 4
@@ -47,7 +46,7 @@ def vocabulary_pieces(path: str | None = None) -> list[str]:
 
     model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= PIECE_CHARS and LETTERS.fullmatch(p.removeprefix(START) or "a"))
+    return sorted(p for p in pieces if LETTERS.fullmatch(p.removeprefix(START) or "a"))
 
 
 def _keys(codes: np.ndarray) -> np.ndarray:
@@ -66,6 +65,7 @@ class Segmenter:
         keys = np.array([_keys(_codes([p]))[0] for p in pieces], np.uint64)
         self.rank = np.argsort(keys)
         self.keys, self.unknown = keys[self.rank], len(pieces)
+        self.longest = max(map(len, pieces))
 
     def piece_of(self, codes: np.ndarray) -> np.ndarray:
         keys = _keys(codes)
@@ -77,7 +77,7 @@ class Segmenter:
         total, pieces = [np.ones((len(codes), weights.shape[1]))], {}
         for end in range(1, codes.shape[1] + 1):
             reach = 0
-            for start in range(max(0, end - PIECE_CHARS), end):
+            for start in range(max(0, end - self.longest), end):
                 pieces[start, end] = found = self.piece_of(codes[:, start:end])
                 chance = weights[found]
                 if end - start == 1:
@@ -93,7 +93,7 @@ class Segmenter:
         counts = np.zeros(self.unknown + 1)
         for start in range(codes.shape[1] - 1, -1, -1):
             behind[start] = 0
-            for end in range(start + 1, min(start + PIECE_CHARS, codes.shape[1]) + 1):
+            for end in range(start + 1, min(start + self.longest, codes.shape[1]) + 1):
                 chance = weights[pieces[start, end]]
                 if end - start == 1:
                     chance = np.maximum(chance, RARE)
