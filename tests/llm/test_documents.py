@@ -242,6 +242,33 @@ def test_licence_rules_need_their_order(spark):
     assert [r["licence"]["names"] for r in got] == [["MIT"], [], ["MIT"], [], [], ["Apache-2.0", "all-rights-reserved"]]
 
 
+def test_common_licences_are_found(spark):
+    gnu = "* This program is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU {} License as " \
+          "published by\n * the Free Software Foundation{} either version {} of the License, or\n * (at your option) any later version."
+    cases = {
+        "Licensed under the MIT License\nCopyright 2020 X.": ["MIT"],
+        "The MIT License": ["MIT"],
+        "Copyright 2020 X\n" + gnu.format(";", "General Public", ";", 2): ["GPL-2.0-or-later"],
+        gnu.format(":", "General Public", ",", 3): ["GPL-3.0-or-later"],
+        gnu.format(";", "Lesser General Public", ";", 2.1): ["LGPL-2.1-or-later"],
+        gnu.format(":", "Affero General Public", ",", 3): ["AGPL-3.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "Copyright X\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+        "provided that the above\ncopyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "// SPDX-License-Identifier: CC0-1.0\nint x": ["CC0-1.0"],
+        "# SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "/* SPDX-License-Identifier: GPL-2.0+ */": ["GPL-2.0-or-later"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file': ["Apache-2.0"],
+        "This text is not licensed under the MIT License.": [],
+        "A license to fish is needed here.\nPermission was given": [],
+    }
+    got = licences.find_licences(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert {text: r["licence"]["names"] for text, r in zip(cases, got, strict=True)} == cases
+
+
 def test_shared_turns_are_the_prompt(spark):
     shared = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello")]
     schema = "conv_id long, turn long, role string, text string"
