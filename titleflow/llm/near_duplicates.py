@@ -7,6 +7,8 @@ and a set is compared with no one it is already connected to, so large groups of
 
 Words are runs of non-blank characters with A-Z lower-cased. Texts shorter than a shingle count as one shingle. Null
 texts, and texts without words, have no shingles and link with nothing. Repeated rows are copies like any others.
+
+Ids must be unique per text. Of different texts under one id, only one is compared with others and at most one is kept.
 """
 
 from __future__ import annotations
