@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from titleflow.llm.components import connected_components
 from titleflow.llm.count_tree import spanning_links
 from titleflow.llm.tables import saved, small_side, table
-from titleflow.llm.words import blocks
+from titleflow.llm.words import blocks, mix
 
 ROWS_PER_BAND = 3
 MISSED = 1e-9
@@ -33,15 +33,8 @@ GROUP_SHINGLES = 4_000_000
 """Most shingles that one task compares at a time; larger groups are compared block by block."""
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly."""
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
 def _odd_factors(n: int, seed: int) -> np.ndarray:
-    return _mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(2 * seed + 1)) | np.uint64(1)
+    return mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(2 * seed + 1)) | np.uint64(1)
 
 
 def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
@@ -59,7 +52,7 @@ def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
             yield own
             continue
         grams = sum(own[i:len(own) - n + 1 + i] * factors[i] for i in range(n)) + np.uint64(n)
-        yield np.unique(_mix(grams))
+        yield np.unique(mix(grams))
 
 
 def band_count(percent: int) -> int:
@@ -74,7 +67,7 @@ def band_keys(hashes: np.ndarray, bands: int) -> np.ndarray:
     for at in range(0, len(hashes), 4096):
         lows = np.minimum(lows, (hashes[at:at + 4096] * factors[:, None]).min(1))
     rows = (lows.reshape(bands, ROWS_PER_BAND) * _odd_factors(ROWS_PER_BAND, 3)).sum(1, dtype=np.uint64)
-    return _mix(rows + np.arange(bands, dtype=np.uint64)).view(np.int64)
+    return mix(rows + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
 def _set_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -87,7 +80,7 @@ def _set_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
-                pa.array([int(_mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
+                pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
                 pa.array([band_keys(s, bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
             ], names=["doc_id", "n", "set_a", "set_b", "keys"])
 

@@ -12,6 +12,13 @@ BLOCK_BYTES = 1_000_000
 """Texts are taken in blocks of about so many bytes, which bounds a task's memory."""
 
 
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly."""
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
 def blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of the batches with few enough bytes of text, and their texts; a null text is empty."""
     for batch in batches:
