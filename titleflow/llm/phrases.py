@@ -5,9 +5,9 @@ disk-based suffix tree construction, the suffixes are first divided by their lea
 task's memory; each group then sorts its suffixes, which are the leaves of one part of the tree cut at depth four, and
 the count of a phrase is the total of the leaves below its node.
 
-A first pass counts words and word pairs. No phrase is more frequent than a pair in it, so the second pass ends each suffix
-before the first rare pair. Which pairs are rare is read from a bit table of fixed size; pairs that share a bit with a frequent one
-pass, and are dropped once their suffixes are counted.
+The leading words are found by growing them: a first pass counts words, a second one pairs of frequent words. No phrase is
+more frequent than a pair in it, so the last pass ends each suffix before the first rare pair. Which words and pairs are rare is read
+from bit tables of fixed size; those that share a bit with a frequent one pass, and are dropped once they are counted.
 
 Texts are lower-cased (A-Z) and cut into pieces at ``. , ; : ! ?`` and line breaks, and pieces into words at blanks and tabs. A null text has no
 words; a null language counts as 'und'. Repeated rows count again. Words and phrases are identified by 64-bit hashes.
@@ -35,7 +35,7 @@ GROUP_SUFFIXES = 2_000_000
 PENDING = 2_000_000
 """Keys that a task gathers before it merges equal ones."""
 PAIR_BITS = 26
-"""The bit table of frequent pairs has two to the power of this many bits (8 MB), whatever the size of the corpus."""
+"""A bit table has two to the power of this many bits (8 MB), whatever the size of the corpus."""
 SCALE = 2_000_000
 """Score of a phrase whose parts never occur without it, times one half for each part."""
 
@@ -83,30 +83,37 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
 
 
-def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, n) of words, pairs and languages; equal keys are merged as far as a task's memory allows."""
-    pending, size = [], 0
+def _prefixes(texts: DataFrame, least: int, frequent=None) -> DataFrame:
+    """(key, n) of words and languages, or of pairs if the bit table of frequent words is given; equal keys are merged in
+    each task as far as memory allows."""
 
-    def merged() -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(pending), return_counts=True)
-        return pa.RecordBatch.from_arrays([_signed(keys), pa.array(n, pa.int64())], names=["key", "n"])
+    def merged(keys: list[np.ndarray]) -> pa.RecordBatch:
+        key, n = np.unique(np.concatenate(keys), return_counts=True)
+        return pa.RecordBatch.from_arrays([_signed(key), pa.array(n, pa.int64())], names=["key", "n"])
 
-    for batch, texts in blocks(batches):
-        _, keys, language = word_keys(texts, batch.column("lang").to_pylist())
-        pairs = pair_keys(keys)
-        pending += [keys[keys != 0], pairs[pairs != 0], language[keys != 0]]
-        size += len(keys)
-        if size > PENDING:
-            yield merged()
-            pending, size = [], 0
-    if pending:
-        yield merged()
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for batch, block in blocks(batches):
+            _, keys, language = word_keys(block, batch.column("lang").to_pylist())
+            if frequent is None:
+                pending += [keys[keys != 0], language[keys != 0]]
+            else:
+                pairs = pair_keys(np.where(_has_bit(frequent.value, keys), keys, np.uint64(0)))
+                pending.append(pairs[pairs != 0])
+            size += len(keys)
+            if size > PENDING:
+                yield merged(pending)
+                pending, size = [], 0
+        if pending:
+            yield merged(pending)
+
+    return texts.mapInArrow(rows, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def _bit_table(pairs: DataFrame) -> np.ndarray:
+def _bit_table(counts: DataFrame) -> np.ndarray:
     """One bit for the low bits of each key. At most two to the power of ``PAIR_BITS - 6`` rows reach the driver."""
     slot = F.col("key").bitwiseAND(F.lit((1 << PAIR_BITS) - 1))
-    rows = pairs.select(F.shiftright(slot, 6).alias("at"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit")).groupBy("at").agg(
+    rows = counts.select(F.shiftright(slot, 6).alias("at"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit")).groupBy("at").agg(
         F.bit_or("bit").alias("bits")).toArrow()
     bits = np.zeros(1 << (PAIR_BITS - 6), dtype=np.uint64)
     bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
@@ -193,52 +200,60 @@ def _lists(columns: list[np.ndarray], rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * len(columns), pa.int32()), _signed(flat))
 
 
-def _subtree(group: pa.Table) -> pa.Table:
-    """The nodes of two and more words above a group's suffixes, with their totals, and each word's spelling once."""
-    spelt = group.filter(group["word"].is_valid()).group_by("w1", use_threads=False).aggregate(
-        [("lang", "min"), ("lang_key", "min"), ("word", "min")])
-    nothing = pa.nulls(len(spelt), pa.list_(pa.int64()))
-    out = [pa.table([spelt["w1"], pa.nulls(len(spelt), pa.int64()), *[nothing] * 4, spelt["lang_min"], spelt["lang_key_min"], spelt["word_min"]], names=_names(_NODES))]
-    leaves = group.filter(group["word"].is_null())
-    n = leaves["n"].to_numpy()
-    w = np.stack([leaves[f"w{i + 1}"].to_numpy().view(np.uint64) for i in range(LONGEST)])
-    order = np.lexsort(w[::-1])
-    w, n = w[:, order], n[order]
-    changed = np.zeros(len(n), bool)
-    changed[:1] = True
-    for depth in range(1, LONGEST + 1):
-        changed[1:] |= w[depth - 1, 1:] != w[depth - 1, :-1]
-        first = np.flatnonzero(changed)
-        if depth < 2 or not len(first):
-            continue
-        total, node = np.add.reduceat(n, first), w[:depth, first]
-        there = node[-1] != 0
-        total, node = total[there], node[:, there]
-        keys, rows = phrase_keys(node), len(total)
-        cuts = range(1, depth)
-        inside = [k for (i, j), k in keys.items() if 2 <= j - i < depth]
-        out.append(pa.table([
-            _signed(keys[0, depth]), pa.array(total, pa.int64()), _lists(list(node), rows), _lists([keys[0, i] for i in cuts], rows),
-            _lists([keys[i, depth] for i in cuts], rows), _lists(inside, rows),
-            pa.nulls(rows, pa.string()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.string())], names=_names(_NODES)))
-    return pa.concat_tables(out)
+def _subtree(large: np.ndarray, least: int) -> Callable:
+    """The frequent nodes of two and more words above a group's suffixes, with their totals, and each word's spelling once. Pairs
+    whose suffixes are divided among groups come with a part of their total."""
+
+    def nodes(group: pa.Table) -> pa.Table:
+        spelt = group.filter(group["word"].is_valid()).group_by("w1", use_threads=False).aggregate(
+            [("lang", "min"), ("lang_key", "min"), ("word", "min")])
+        nothing = pa.nulls(len(spelt), pa.list_(pa.int64()))
+        out = [pa.table([spelt["w1"], pa.nulls(len(spelt), pa.int64()), *[nothing] * 4, spelt["lang_min"], spelt["lang_key_min"], spelt["word_min"]], names=_names(_NODES))]
+        leaves = group.filter(group["word"].is_null())
+        n = leaves["n"].to_numpy()
+        w = np.stack([leaves[f"w{i + 1}"].to_numpy().view(np.uint64) for i in range(LONGEST)])
+        order = np.lexsort(w[::-1])
+        w, n = w[:, order], n[order]
+        changed = np.zeros(len(n), bool)
+        changed[:1] = True
+        for depth in range(1, LONGEST + 1):
+            changed[1:] |= w[depth - 1, 1:] != w[depth - 1, :-1]
+            first = np.flatnonzero(changed)
+            if depth < 2 or not len(first):
+                continue
+            total, node = np.add.reduceat(n, first), w[:depth, first]
+            there = (node[-1] != 0) & (total >= least)
+            if depth == 2:
+                there |= np.isin(_chain(node[0], node[1]), large)
+            total, node = total[there], node[:, there]
+            keys, rows = phrase_keys(node), len(total)
+            cuts = range(1, depth)
+            inside = [k for (i, j), k in keys.items() if 2 <= j - i < depth]
+            out.append(pa.table([
+                _signed(keys[0, depth]), pa.array(total, pa.int64()), _lists(list(node), rows), _lists([keys[0, i] for i in cuts], rows),
+                _lists([keys[i, depth] for i in cuts], rows), _lists(inside, rows),
+                pa.nulls(rows, pa.string()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.string())], names=_names(_NODES)))
+        return pa.concat_tables(out)
+
+    return nodes
 
 
 def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Counts of words, pairs and languages by key; phrases of two to four words; spellings. Each has at least ``least`` occurrences."""
     spark, texts = docs.sparkSession, _texts(docs)
-    prefixes = saved(texts.mapInArrow(_count_prefixes, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(
-        F.col("n") >= least), "phrase-prefixes")
-    total = prefixes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    share = spark.sparkContext.broadcast
+    words = saved(_prefixes(texts, least), "phrase-words")
+    pairs = saved(_prefixes(texts, least, share(_bit_table(words))), "phrase-pairs")
+    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     parts = max(math.ceil(total / GROUP_SUFFIXES), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # At most one in GROUP_SUFFIXES of all words and pairs; their suffixes are divided by the third word too.
-    large = np.array([r[0] for r in prefixes.where(F.col("n") > GROUP_SUFFIXES).select("key").collect()], dtype=np.int64).view(np.uint64)
-    frequent = spark.sparkContext.broadcast(_bit_table(prefixes))
-    nodes = saved(texts.mapInArrow(_suffix_rows(frequent, large, parts), _SUFFIXES).groupBy("part").applyInArrow(_subtree, _NODES), "phrase-nodes")
+    # At most one in GROUP_SUFFIXES of all pairs; their suffixes are divided by the third word too.
+    large = np.array([r[0] for r in pairs.where(F.col("n") > GROUP_SUFFIXES).select("key").collect()], dtype=np.int64).view(np.uint64)
+    suffixes = texts.mapInArrow(_suffix_rows(share(_bit_table(pairs)), large, parts), _SUFFIXES)
+    nodes = saved(suffixes.groupBy("part").applyInArrow(_subtree(large, least), _NODES), "phrase-nodes")
     phrases = nodes.where("word is null").groupBy("key").agg(
         F.sum("n").alias("a"), *(F.first(c).alias(c) for c in ("words", "lefts", "rights", "inside"))).where(F.col("a") >= least)
     spellings = nodes.where("word is not null").groupBy("key").agg(*(F.min(c).alias(c) for c in ("lang", "lang_key", "word")))
-    return prefixes, saved(phrases, "phrases"), saved(spellings, "phrase-words")
+    return words.unionByName(pairs), saved(phrases, "phrases"), saved(spellings, "phrase-spellings")
 
 
 def mine_phrases(docs: DataFrame, least: int = 30, top: int = 2000, absorbed: int = 80) -> DataFrame:
