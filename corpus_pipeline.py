@@ -19,8 +19,9 @@ from titleflow.llm.language import predict_languages
 from titleflow.llm.near_duplicates import keep_one_of_each
 from titleflow.llm.packing import pack_documents
 from titleflow.llm.quality import clean_documents
-from titleflow.llm.tables import saved, small_side, table
+from titleflow.llm.tables import small_side, table
 from titleflow.llm.tokens import tokenizer_json
+from titleflow.sources.scratch import saved
 
 LEAST_LANGUAGE_SCORE = 0.5
 LEAST_AGREEMENT = 0.65
