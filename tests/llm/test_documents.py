@@ -13,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from titleflow.llm import (components, count_tree, cutting_stock, decontaminate, language, licences, near_duplicates, packing,
+from titleflow.llm import (count_tree, cutting_stock, decontaminate, language, licences, near_duplicates, packing,
                            preferences, quality, token_counts, tokens, toxicity, web_archives)
 from titleflow.llm.samples import is_held_out
 from titleflow.llm.words import BLOCK_BYTES, blocks
+from titleflow.operators import components
 
 WORDS = "river stone cloud amber field north quiet lamp seven harbour violet copper maple winter signal".split()
 

@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titleflow.llm.components import connected_components
+from titleflow.operators.components import connected_components
 from titleflow.llm.count_tree import spanning_links
-from titleflow.llm.tables import saved, small_side, table
+from titleflow.llm.tables import small_side, table
 from titleflow.llm.words import blocks, mix
+from titleflow.sources.scratch import saved
 
 ROWS_PER_BAND = 3
 MISSED = 1e-9

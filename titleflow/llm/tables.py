@@ -1,14 +1,10 @@
-"""Reading the corpus tables, and written intermediate tables that survive a lost executor."""
+"""Reading the corpus tables, and sides of joins that are small enough to send to every executor."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titleflow.session import checkpoint_root
-
 BROADCAST_ROWS = 200_000
 """Most rows of narrow columns that are sent to every executor; larger sides are joined by a shuffle."""
 
@@ -17,38 +13,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new folder below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
-
-    Later steps then never recompute it, whichever executors are lost."""
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df``, marked for broadcast if its counted rows are few. Pass a saved table, which is cheap to count."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
-
-
-HEAVY_KEYS = 10_000
-
-
-def joined_by_weight(rows: DataFrame, side: DataFrame, keys: list[str], weight: str) -> DataFrame:
-    """``rows`` with the columns of ``side``, which has one row per key and in ``weight`` the number of rows with that key.
-
-    Keys that hold more than one in ``HEAVY_KEYS`` of all rows are joined by broadcast; there can be no more than ``HEAVY_KEYS``
-    of them. A shuffle joins the others, so no task gets more than a small share. Keys aren't null. Pass saved tables."""
-    total = side.agg(F.sum(weight)).first()[0] or 0
-    is_heavy = F.col(weight) * HEAVY_KEYS > total
-    heavy, light = side.where(is_heavy).drop(weight), side.where(~is_heavy).drop(weight)
-    out = rows.join(F.broadcast(heavy), keys)
-    if light.limit(1).count():
-        out = out.unionByName(rows.join(F.broadcast(heavy.select(*keys)), keys, "left_anti").join(light, keys))
-    return out

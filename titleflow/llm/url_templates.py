@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titleflow.llm.expressions import lower_ascii
-from titleflow.llm.tables import joined_by_weight, saved, table
+from titleflow.llm.tables import table
+from titleflow.operators.joins import joined_by_weight
+from titleflow.sources.scratch import saved
 
 DEPTH = 8
 """Segments from this one on form one wildcard."""

@@ -24,7 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titleflow.llm.tables import joined_by_weight, saved, table
+from titleflow.llm.tables import table
+from titleflow.operators.joins import joined_by_weight
+from titleflow.sources.scratch import saved
 
 UNITS = 1024
 """A component is counted in units of one part in this many, rounded down."""

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titleflow.llm.tables import saved, small_side
+from titleflow.llm.tables import small_side
+from titleflow.sources.scratch import saved
 
 LEAST_BYTES = 100
 BREAK = "\r\n\r\n"
