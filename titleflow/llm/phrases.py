@@ -33,7 +33,7 @@ LONGEST = 4
 """Most words in a phrase."""
 GROUP_SUFFIXES = 2_000_000
 """Most suffixes that one task sorts at a time, before equal ones are merged."""
-PENDING = 2_000_000
+PENDING = 1_000_000
 """Keys that a task gathers before it merges equal ones."""
 PAIR_BITS = 26
 """A bit table has two to the power of this many bits (8 MB), whatever the size of the corpus."""
