@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["train_titles", "test_titles", "model_scores", "fit_runs", "epoch_log", "landed_files",
-          "stop_lines", "vector_lines", "lemma_forms"]
+          "stop_lines", "vector_lines", "lemma_forms", "reposts", "model_stops", "vector_lines_300"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from titleflow.operators import runs, titles, vectors
 from titleflow.plans import model_jobs
 from titleflow.session import checkpoint_root, shared_root
-from titleflow.sources import ingest, landing, stage
+from titleflow.sources import landing, stage
 from titleflow.sources.tables import SCHEMAS
 from titleflow.streaming import jobs as streams
 
@@ -57,12 +57,6 @@ def test_text_behind_a_parameter_object_is_invalid(spark):
     assert got == {0: (True, 5), 1: (False, None), 2: (False, None), 3: (False, None), 4: (True, None), 5: (True, None)}
 
 
-def test_title_files_are_read_by_column_name(spark, tmp_path):
-    (tmp_path / "t.csv").write_text('title,label_quality,language,category\n"a ""b"", c",reliable,spanish,X\n')
-    row = ingest.read_titles_csv(spark, str(tmp_path / "t.csv")).first()
-    assert (row["title"], row["label_quality"], row["language"], row["category"], row["index"]) == ('a "b", c', "reliable", "spanish", "X", None)
-
-
 def test_short_and_missing_files_are_found(spark, tmp_path):
     for name, text in (("good", "12345"), ("short", "12")):
         (tmp_path / name).write_text(text)

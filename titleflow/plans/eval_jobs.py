@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titleflow.operators import evaluate
+from titleflow.operators import evaluate, label_errors
 from titleflow.plans.common import SMOOTHING, classes, table
 from titleflow.plans.sql_fragments import CLASSES as _CLASSES
 from titleflow.session import work_path
@@ -66,6 +66,11 @@ def metrics_by_segment(spark: SparkSession, base: str) -> DataFrame:
     return evaluate.metrics_by_segment(_evaluated(spark, base)[0])
 
 
+def find_label_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Labels not marked reliable that the model's scores contradict, with the likelier category."""
+    return label_errors.label_errors(table(spark, base, "train_titles"), table(spark, base, "model_scores"), classes(spark, base))
+
+
 def evaluate_model_scores(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Metrics table (loss, accuracy, precision, recall, f1). The metrics
     table and the per-class report are written under ``out`` (by default a
@@ -183,3 +188,15 @@ EVALUATE_MODEL_SCORES_SQL = _GRID + (
     "UNION ALL SELECT 'precision', precision FROM a UNION ALL SELECT 'recall', recall FROM a "
     "UNION ALL SELECT 'f1', 2 * precision * recall / (precision + recall + 1e-7) FROM a"
 )
+
+FIND_LABEL_ERRORS_SQL = (
+    f"WITH c AS ({_CLASSES}), r AS (SELECT DISTINCT ON (index) index, c.class_idx AS label, label_quality, t.category FROM train_titles t "
+    f"JOIN c USING (category) WHERE {_KEPT}), "
+    "s AS (SELECT DISTINCT m.index, c.class_idx, c.category, m.p FROM model_scores m JOIN c USING (category)), "
+    "e AS (SELECT r.*, coalesce((SELECT max(p) FROM s WHERE s.index = r.index AND s.class_idx = r.label), 0) AS p_label "
+    "FROM r WHERE index IN (SELECT index FROM s)), "
+    "t AS (SELECT label AS class_idx, avg(p_label) AS threshold FROM e GROUP BY label), "
+    "k AS (SELECT DISTINCT ON (index) s.* FROM s JOIN t USING (class_idx) WHERE p >= threshold - 1e-12 ORDER BY index, p DESC, class_idx) "
+    "SELECT e.index, e.category, e.p_label, k.category AS likely_category, k.p AS p_likely FROM e JOIN k USING (index) "
+    "WHERE k.class_idx <> e.label AND e.label_quality IS DISTINCT FROM 'reliable'"
+)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from titleflow.functions import text
 from titleflow.functions.text import words as _word_list
-from titleflow.operators import similarity, titles
+from titleflow.operators import lemmas, similarity, titles
 from titleflow.plans.common import clean_test, clean_train, stops, table
 from titleflow.plans.sql_fragments import CLEAN_TEST as _CLEAN_TEST
 from titleflow.plans.sql_fragments import CLEAN_TRAIN as _CLEAN_TRAIN
@@ -64,6 +64,12 @@ def lemmatize_tokens(spark: SparkSession, base: str) -> DataFrame:
     return titles.lemmatize_tokens(table(spark, base, "train_titles"), table(spark, base, "lemma_forms"))
 
 
+def clean_lemmatized_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned titles without the language model's stop words and with lemmas for tokens."""
+    return lemmas.clean_lemmatized(table(spark, base, "train_titles"), stops(spark, base), table(spark, base, "lemma_forms"),
+                                   table(spark, base, "model_stops"))
+
+
 def lemma_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Tokens with more than one lemma, and the lemma chosen for them."""
     return titles.lemma_conflicts(table(spark, base, "lemma_forms").distinct())
@@ -282,3 +288,18 @@ CHAR_INVENTORY_SQL = (
     f"SELECT ch, count(*) AS n, count(DISTINCT rid) AS rows, trim({_fold(_letters('lower(ch)'))}) AS folded "
     f"FROM c WHERE unicode(ch) > 127 GROUP BY ch"
 )
+
+_RAW_TOKENS = f"string_split(rtrim({_letters(_comments('lower(coalesce(title, ' + chr(39) * 2 + '))'))}), ' ')"
+CLEAN_LEMMATIZED_TITLES_SQL = (
+    "WITH m AS (SELECT coalesce(list(word) FILTER (lang = 'es'), []) AS es, coalesce(list(word) FILTER (lang = 'pt'), []) AS pt FROM model_stops), "
+    "t AS (SELECT row_number() OVER () AS r, index, language, CASE WHEN language = 'spanish' THEN 'es' ELSE 'pt' END AS lang, "
+    f"list_filter({_RAW_TOKENS}, lambda x: NOT list_contains(CASE WHEN language = 'spanish' THEN m.es ELSE m.pt END, x)) AS tokens "
+    f"FROM train_titles, m WHERE {_KEPT}), "
+    f"e AS (SELECT r, lang, generate_subscripts(tokens, 1) AS pos, trim({_fold('unnest(tokens)')}) AS token FROM t), "
+    "l AS (SELECT lang, token, min(lemma) AS lemma FROM lemma_forms GROUP BY ALL), "
+    "x AS (SELECT r, lang, pos, coalesce(lemma, token) AS token FROM e LEFT JOIN l USING (lang, token)), "
+    f"s AS ({_STOP_WORDS}), "
+    "b AS (SELECT r, string_agg(CASE WHEN s.word IS NOT NULL OR length(token) < 2 THEN '' ELSE token END, ' ' ORDER BY pos) AS title_clean "
+    "FROM x LEFT JOIN s ON s.lang = x.lang AND s.word = x.token GROUP BY r) "
+    "SELECT index, language, coalesce(title_clean, '') AS title_clean FROM t LEFT JOIN b USING (r)"
+)

@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titleflow.operators.titles import KEPT_LANGUAGES
-from titleflow.sources.tables import SCHEMAS
+from titleflow.sources.csv_files import read_numbered_csv
+
+TITLE_COLUMNS = ("title", "language", "category", "label_quality")
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
+def read_titles_csv(spark: SparkSession, paths: str | Sequence[str], labelled: bool = True, multiline: bool = True) -> DataFrame:
+    """(row_no, title, language) and, if ``labelled``, (category, label_quality) of raw title files, plain or compressed.
 
-def read_titles_csv(spark: SparkSession, path: str, labelled: bool = True,
-                    multiline: bool = False) -> DataFrame:
-    """Read raw title CSV files (plain or .gz) by column name, with the declared types;
-    a column that the header lacks is null.
-    Doubled quotes inside quoted fields are unescaped. ``multiline`` is only
-    needed when titles contain line breaks (it makes files unsplittable)."""
-    schema = SCHEMAS["train_titles" if labelled else "test_titles"]
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
-    return raw.select(*((F.col(f"`{f.name}`") if f.name in raw.columns else F.lit(None)).try_cast(f.dataType).alias(f.name)
-                        for f in schema))
+    Columns are found by each file's own header, in any order; a file that lacks one raises. ``row_no`` counts the rows of all
+    files from 0, files by name, and serves as the listings' key. Values keep their blanks and line breaks; null and empty ones are null. Turn
+    ``multiline`` off for large files whose titles have no line breaks, so that several tasks share a file."""
+    return read_numbered_csv(spark, paths, TITLE_COLUMNS if labelled else TITLE_COLUMNS[:2], multiline)
 
 
 def quarantine_reason():

@@ -65,6 +65,22 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("token", T.StringType()),
         T.StructField("lemma", T.StringType()),
     ]),
+    "reposts": T.StructType([
+        T.StructField("index", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("language", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("listed_at", T.TimestampType()),
+    ]),
+    "model_stops": T.StructType([
+        T.StructField("lang", T.StringType()),
+        T.StructField("word", T.StringType()),
+    ]),
+    "vector_lines_300": T.StructType([
+        T.StructField("source", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]),
 }
 
 
