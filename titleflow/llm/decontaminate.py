@@ -51,8 +51,8 @@ def placed_fingerprints(words: Column, span: int) -> Column:
 
 
 def benchmark_fingerprints(benchmark: DataFrame) -> DataFrame:
-    """(span, hash, item_id, near, back): ``near`` holds the item's words around the hash, which begins
-    ``back`` words into it."""
+    """(span, hash, near, back, items): ``near`` holds an item's words around the hash, which begins ``back`` words
+    into it, and ``items`` all items with the same words there."""
     items = benchmark.select("item_id", text_words(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = saved(items.withColumn("span", F.least(F.size("words"), F.lit(SPAN))), "benchmark-words")
     parts = []
@@ -66,8 +66,9 @@ def benchmark_fingerprints(benchmark: DataFrame) -> DataFrame:
                                   (F.col("f.at") - start).alias("back")))
     if not parts:
         return benchmark.sparkSession.createDataFrame(
-            [], "span int, hash bigint, item_id bigint, near array<string>, back int")
-    return saved(reduce(DataFrame.unionByName, parts).distinct(), "benchmark-fingerprints")
+            [], "span int, hash bigint, near array<string>, back int, items array<bigint>")
+    return saved(reduce(DataFrame.unionByName, parts).groupBy("span", "hash", "near", "back").agg(
+        F.collect_set("item_id").alias("items")), "benchmark-fingerprints")
 
 
 def _anchors(docs: DataFrame, known: DataFrame, marks: DataFrame) -> DataFrame:
@@ -84,17 +85,17 @@ def _anchors(docs: DataFrame, known: DataFrame, marks: DataFrame) -> DataFrame:
             lambda x: F.array_contains("hashes", x["hash"])))).otherwise(placed)
     places = found.select("doc_id", "span", F.explode(placed).alias("m")).select("doc_id", "span", "m.hash", "m.at")
     return saved(places.distinct().join(small_side(known), ["span", "hash"]).groupBy("doc_id").agg(
-        F.collect_set(F.struct("span", "at", "item_id", "near", "back")).alias("anchors")), "benchmark-anchors")
+        F.collect_set(F.struct("span", "at", "near", "back", "items")).alias("anchors")), "benchmark-anchors")
 
 
 def _shared_windows(words: Column, anchors: Column) -> Column:
-    """(start, span, item_id) of the windows around the anchors that equal the item's, word by word."""
+    """(start, span, items) of the windows around the anchors that equal the items', word by word."""
     def around(a: Column) -> Column:
         offsets = F.sequence(F.lit(0), F.least(a["back"], a["at"] - 1, a["span"] - 1))
         same = F.filter(offsets, lambda o: F.forall(F.sequence(F.lit(0), a["span"] - 1), lambda k: F.coalesce(
             F.get(words, a["at"] - 1 - o + k) == F.get(a["near"], a["back"] - o + k), F.lit(False))))
         return F.transform(same, lambda o: F.struct((a["at"] - o).alias("start"), a["span"].alias("span"),
-                                                    a["item_id"].alias("item_id")))
+                                                    a["items"].alias("items")))
 
     return F.flatten(F.transform(anchors, around))
 
@@ -120,7 +121,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .alias("marks"))).alias("x")).select("doc_id", "x.*"), "document-fingerprints")
 
     def found(windows: Column) -> Column:
-        return F.struct(_hit_words(windows).alias("n_hit"), F.array_distinct(F.transform(windows, lambda w: w["item_id"])).alias("items"))
+        return F.struct(_hit_words(windows).alias("n_hit"), F.array_distinct(F.flatten(F.transform(windows, lambda w: w["items"]))).alias("items"))
 
     hits = docs.join(small_side(_anchors(docs, known, marks), 20_000), "doc_id").select("doc_id", let(
         text_words(F.col("text")), lambda words: let(_shared_windows(words, F.col("anchors")), found)).alias("x"))

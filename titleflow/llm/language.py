@@ -33,7 +33,7 @@ from titleflow.sources.scratch import saved
 DOCUMENTS_PER_LANGUAGE = 2000
 """The models are fitted on about so many texts of each language at most."""
 WORD_CHARS = 32
-"""Longer runs of letters, as in scripts without blanks, are scored in parts of this length."""
+"""Longer runs of letters, as in scripts without blanks, are scored one by one. The models are fitted on parts of them of this length."""
 ROUNDS = 4
 RARE = 1e-7
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -87,6 +87,24 @@ class Segmenter:
             total.append(reach)
         return total, pieces
 
+    def long_chances(self, word: str, weights: np.ndarray) -> np.ndarray:
+        """Log of the summed probability of a word of any length, per language.
+
+        Looks up the pieces at all places at once. The sums are brought back to one at each step, as they would become too small for a number."""
+        codes = _codes([START + word])[0]
+        size, chances = len(codes), []
+        for length in range(1, min(self.longest, len(codes)) + 1):
+            chance = weights[self.piece_of(np.lib.stride_tricks.sliding_window_view(codes, length))]
+            chances.append(np.maximum(chance, RARE) if length == 1 else chance)
+        total, scale = np.zeros((size + 1, weights.shape[1])), np.zeros(weights.shape[1])
+        total[0] = 1
+        for end in range(1, size + 1):
+            reach = sum(total[end - n] * chances[n - 1][end - n] for n in range(1, min(len(chances), end) + 1))
+            total[end] = 1
+            total[max(0, end - len(chances)):end] /= reach
+            scale += np.log(reach)
+        return scale
+
     def piece_counts(self, codes: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the words, given one language's probabilities (a column)."""
         ahead, pieces = self.forward(codes, weights)
@@ -120,9 +138,10 @@ def _by_length(words: list[str]) -> Iterator[tuple[list[int], np.ndarray]]:
 
 
 def text_words(text: str) -> list[str]:
+    """The runs of letters. The pattern also takes numbers such as fractions, which aren't letters."""
     words = LETTERS.findall(text.lower())
-    if any(len(w) > WORD_CHARS for w in words):
-        words = [w[i:i + WORD_CHARS] for w in words for i in range(0, len(w), WORD_CHARS)]
+    if not all(map(str.isalpha, words)):
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     return words
 
 
@@ -142,7 +161,8 @@ def learn_languages(docs: DataFrame, pieces: list[str], per_language: int = DOCU
         for batch, texts in blocks(batches):
             counts: dict[str, Counter] = {}
             for lang, text in zip(batch.column("lang").to_pylist(), texts, strict=True):
-                counts.setdefault(lang, Counter()).update(text_words(text))
+                counts.setdefault(lang, Counter()).update(
+                    w[i:i + WORD_CHARS] for w in text_words(text) for i in range(0, len(w), WORD_CHARS))
             rows = [(lang, w, n) for lang, c in counts.items() for w, n in c.items()]
             yield pa.RecordBatch.from_pylist([dict(zip(("lang", "word", "n"), r, strict=True)) for r in rows], schema=pa.schema(
                 [("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())]))
@@ -194,8 +214,12 @@ def identify_languages(docs: DataFrame, languages: list[str], weights: np.ndarra
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def compute(words: list[str]) -> list[bytes]:
             out = np.empty((len(words), len(languages)), np.float32)
-            for at, codes in _by_length(words):
-                out[at] = np.log(model.forward(codes, weights)[0][-1])
+            short = [i for i, w in enumerate(words) if len(w) <= WORD_CHARS]
+            for at, codes in _by_length([words[i] for i in short]):
+                out[[short[i] for i in at]] = np.log(model.forward(codes, weights)[0][-1])
+            for i, word in enumerate(words):
+                if len(word) > WORD_CHARS:
+                    out[i] = model.long_chances(word, weights)
             return [row.tobytes() for row in out]
 
         model, memory = _segmenter(pieces), WordMemory(compute)

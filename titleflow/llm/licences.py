@@ -107,8 +107,10 @@ NOTICE = (r"^(?:(?:(?:this|the|these|all) (?:\w+ ){1,4}?(?:is|are) )?(?:(?:dual
 SPELLINGS = ((NOTICE, ""), (r" (?:\d+ )?(?:january|june|november|february) \d{4}$", ""), (r" ?\b(?:version|v) ?(?=\d)|(?<=gpl)v(?=\d)", " "),
              (r"(?<=\d) 0\b", ""), (r" or (?:at your option )?(?:any )?later(?: version)?\b", " or later"),
              (r"\b(?:gnu|the|licenses?|international|unported|universal|only)\b", ""), (r" +", " "))
-#: A line is joined with so many that follow it at most, in parts that have a word of this kind.
-RUN_LINES = 12
+#: Sentences of so many words are found wherever they stand in a part, over any number of lines. Shorter ones and notices must begin and
+#: end at a line's end, so a line is joined with fewer lines than that.
+LONG_WORDS = 13
+#: Parts without a word of this kind aren't searched line by line.
 CLUE = r"(?i)licen[cs]e|permission|redistribut|rights reserved|public domain|neither the name"
 
 
@@ -117,6 +119,12 @@ def sentence_ids(text: Column, sentences: dict[str, str] | None = None, names: d
     without a mark."""
     known, named = (F.create_map(*(F.lit(x) for pair in t.items() for x in pair)) for t in (sentences or SENTENCES, names or NAMES))
 
+    long = F.array(*(F.struct(F.lit(f" {s} ").alias("words"), F.lit(i).alias("id")) for s, i in (sentences or SENTENCES).items()
+                     if len(s.split()) >= LONG_WORDS and not i.endswith("-notice")))
+
+    def plain(s: Column) -> Column:
+        return F.replace(F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")), F.lit("licence"), F.lit("license"))
+
     def look_up(s: Column) -> Column:
         def named_in(words: Column) -> Column:
             for pattern, plain in SPELLINGS:
@@ -124,18 +132,20 @@ def sentence_ids(text: Column, sentences: dict[str, str] | None = None, names: d
             return F.filter(F.transform(F.split(words, " or (?!later)| and | with "), lambda n: F.element_at(named, F.trim(n))),
                             lambda i: i.isNotNull())
 
-        words = F.replace(F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")), F.lit("licence"), F.lit("license"))
-        return let(words, lambda w: let(F.element_at(known, w), lambda i: F.when(i.isNotNull(), F.array(i)).when(
+        return let(plain(s), lambda w: let(F.element_at(known, w), lambda i: F.when(i.isNotNull(), F.array(i)).when(
             w.rlike(NOTICE), named_in(w)).otherwise(F.array().cast("array<string>"))))
 
     def in_lines(part: Column) -> Column:
         def longest(lines: Column, start: Column) -> Column:
-            runs = F.transform(F.sequence(F.least(F.lit(RUN_LINES), F.size(lines) - start), F.lit(1)),
+            runs = F.transform(F.sequence(F.least(F.lit(LONG_WORDS - 1), F.size(lines) - start), F.lit(1)),
                                lambda n: look_up(F.array_join(F.slice(lines, start + 1, n), " ")))
             return F.coalesce(F.get(F.filter(runs, lambda ids: F.size(ids) > 0), F.lit(0)), F.array().cast("array<string>"))
 
-        return let(F.split(part, "\n"), lambda lines: F.array_distinct(F.flatten(F.transform(
-            F.sequence(F.lit(0), F.size(lines) - 1), lambda start: longest(lines, start)))))
+        anywhere = let(F.concat(F.lit(" "), plain(part), F.lit(" ")), lambda words: F.transform(F.array_sort(F.filter(
+            F.transform(long, lambda s: F.struct(F.position(s["words"], words).alias("at"), s["id"].alias("id"))),
+            lambda s: s["at"] > 0)), lambda s: s["id"]))
+        return let(F.filter(F.split(part, "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]")), lambda lines: F.array_distinct(F.concat(
+            F.flatten(F.transform(F.sequence(F.lit(0), F.size(lines) - 1), lambda start: longest(lines, start))), anywhere)))
 
     def identify(part: Column) -> Column:
         return let(look_up(part), lambda ids: F.when(
@@ -157,7 +167,7 @@ def licences_of(ids: Column, rules: tuple[tuple[str, tuple[str, ...]], ...] = RU
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with a struct ``licence``: sentences, the identifiers in order, and names."""
+    """Every row of ``docs`` with a struct ``licence``, which replaces a column of that name: sentences, the identifiers in order, and names."""
     return docs.withColumn("licence", let(sentence_ids(F.col("text")), lambda ids: F.struct(
         ids.alias("sentences"), licences_of(ids).alias("names"))))
 

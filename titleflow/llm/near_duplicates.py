@@ -106,7 +106,7 @@ def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFr
     met = saved(keyed.join(pivots, "key").select("pivot", "id", "n").distinct(), "meeting-sets")
     parts = met.groupBy("pivot").agg(F.ceil(F.sum("n") * 2 / GROUP_SHINGLES).cast("int").alias("parts"))
     wanted = small_side(saved(met.select(F.col("id").alias("wanted")).distinct(), "wanted-sets"), 2_000_000)
-    hashes = _hash_rows(docs.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi").dropDuplicates(["doc_id"]), words)
+    hashes = _hash_rows(docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi").dropDuplicates(["doc_id"]), words)
     # A group of several parts is compared part by part: each member goes to every pair of parts that holds its own.
     own, other = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.col("other")
     placed = met.join(parts, "pivot").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(

@@ -3,7 +3,7 @@
 The turns that the chosen and the rejected conversation share at their start are rendered once, as the prompt. The rest of each is
 its completion, with a mask of the characters to learn from: those that the assistant says.
 
-Very long conversations come in several rows, each of ``TURNS`` turn numbers. A turn without text is rendered empty, one without a role as
+Each conversation is one row, however long. A turn without text is rendered empty, one without a role as
 ``unknown``; turns without a number come first. Repeated turns are all rendered. Pairs without a difference have empty completions,
 a conversation without its counterpart is a completion as a whole, and no turns give no rows.
 """
@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TURNS = 256
 ASSISTANT = "assistant"
 
 
@@ -36,7 +35,7 @@ def _completion(turns: Column) -> tuple[Column, Column]:
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """(conv_id, part, prompt, chosen, chosen_mask, rejected, rejected_mask) from turns (conv_id, turn, role, text)."""
+    """(conv_id, prompt, chosen, chosen_mask, rejected, rejected_mask) from turns (conv_id, turn, role, text)."""
     def side(turns: DataFrame, name: str) -> DataFrame:
         return turns.select("conv_id", F.coalesce("turn", F.lit(-1)).alias("turn"), F.coalesce("role", F.lit("unknown")).alias("role"),
                             F.coalesce("text", F.lit("")).alias("text"), F.lit(name).alias("side"))
@@ -51,10 +50,10 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     shared = F.col("split").isNull() | (F.col("turn") < F.col("split"))
     head, body, end = render(F.col("role"), F.col("text"))
     rendered = placed.where(~shared | (F.col("side") == "chosen")).select(
-        "conv_id", F.floor(F.col("turn") / TURNS).alias("part"), F.when(shared, "prompt").otherwise(F.col("side")).alias("place"),
+        "conv_id", F.when(shared, "prompt").otherwise(F.col("side")).alias("place"),
         F.struct("turn", head.alias("head"), F.concat(body, end).alias("body"), (F.col("role") == ASSISTANT).alias("learn")).alias("t"))
-    rows = rendered.groupBy("conv_id", "part").agg(*(
+    rows = rendered.groupBy("conv_id").agg(*(
         F.array_sort(F.collect_list(F.when(F.col("place") == p, F.col("t")))).alias(p) for p in ("prompt", "chosen", "rejected")))
     (prompt, _), (good, good_mask), (bad, bad_mask) = (_completion(F.col(p)) for p in ("prompt", "chosen", "rejected"))
-    return rows.select("conv_id", "part", prompt.alias("prompt"), good.alias("chosen"), good_mask.alias("chosen_mask"),
+    return rows.select("conv_id", prompt.alias("prompt"), good.alias("chosen"), good_mask.alias("chosen_mask"),
                        bad.alias("rejected"), bad_mask.alias("rejected_mask"))

@@ -27,7 +27,7 @@ MIN_KEPT_PERCENT = 50
 
 SYMBOLS = r"[#*$%&|<>]"
 #: A sentence end anywhere in the line, perhaps before closing quotes or brackets.
-SENTENCE_END = r"""[.!?:;…]["'”’»)\]]*(?:\s|$)|[。！？]"""
+SENTENCE_END = r"""[.!?:;…]["'”’»)\]]*(?:\s|$)|[。！？।۔]"""
 #: Between the entries of menus and breadcrumbs.
 NAVIGATION = r" [|»•>] "
 #: Runs of symbols, and shouting.
@@ -91,7 +91,7 @@ def judge_text(text: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with its verdict in the column ``verdict``."""
+    """Every row of ``docs`` with its verdict in the column ``verdict``, which replaces one of that name."""
     return docs.withColumn("verdict", judge_text(F.col("text")))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
-"""Most rows of narrow columns that are sent to every executor; larger sides are joined by a shuffle."""
+BROADCAST_BYTES = 32_000_000
+"""Most rows, and most bytes as files, that are sent to every executor; larger sides are joined by a shuffle."""
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,5 +15,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df``, marked for broadcast if its counted rows are few. Pass a saved table, which is cheap to count."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    """``df``, marked for broadcast if its counted rows and its bytes are few. Pass a saved table, which is cheap to count."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if size <= BROADCAST_BYTES and df.limit(rows + 1).count() <= rows else df

@@ -35,7 +35,7 @@ def scored_pieces(path: str | None = None) -> str:
 
 def marked_words(text: str) -> list[str]:
     """The words of a text, each with the mark of the blank before it; the text's start counts as one."""
-    return [BLANK + w for w in text.removeprefix(" ").replace(BLANK, " ").split(" ")] if text else []
+    return [BLANK + w for w in text.replace(BLANK, " ").removeprefix(" ").split(" ")] if text else []
 
 
 @lru_cache(maxsize=1)

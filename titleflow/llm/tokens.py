@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from titleflow.llm.words import WordMemory, blocks
 
 #: Marks behind an ASCII letter at a word's end are tokens of their own for a tokenizer that splits letters from marks.
-END_MARKS = re.compile(rb"(?<=[a-z])([.,;:!?]+)(?![^\x20\x09-\x0D])")
+END_MARKS = re.compile(rb"(?<=[A-Za-z])([.,;:!?]+)(?![^\x20\x09-\x0D])")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -33,6 +33,9 @@ def word_ids(tokenizer: str) -> tuple[WordMemory, np.dtype]:
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
+    apart = [model.encode(w, add_special_tokens=False).ids for w in ("one", "two", "3")]
+    if model.encode("one  two\n3 ", add_special_tokens=False).ids != sum(apart, []):
+        raise ValueError("this tokenizer's tokens depend on white space, so texts can't be encoded word by word")
     kind = np.dtype("<u2" if model.get_vocab_size() <= 1 << 16 else "<u4")
 
     def encode(words: list[bytes]) -> list[bytes]:
@@ -50,7 +53,7 @@ def word_ids(tokenizer: str) -> tuple[WordMemory, np.dtype]:
 
 def encode_texts(texts: list[str], tokenizer: str) -> Iterator[bytes]:
     memory, _ = word_ids(tokenizer)
-    split = [END_MARKS.sub(rb" \1", t.encode("utf-8", "replace").lower()).split() for t in texts]
+    split = [END_MARKS.sub(rb" \1", t.encode("utf-8", "replace")).split() for t in texts]
     memory.learn({w for words in split for w in words})
     for words in split:
         yield b"".join(map(memory.__getitem__, words))

@@ -26,9 +26,8 @@ from titleflow.sources.scratch import saved
 
 DOCUMENTS_PER_LABEL = 8000
 """The model is fitted on about so many texts of each label at most."""
-FEATURES = 4000
-LEAST_SURPRISE = 3.3
-"""Standard errors by which a feature's odds must differ between the labels."""
+LEAST_SURPRISE = 4.0
+"""How unlikely a feature's share of toxic texts must be if it said nothing about them, in standard errors of a likelihood ratio."""
 THRESHOLD = 0.7
 WORD = re.compile(r"[^\W\d_]+")
 #: Names of groups by kind. A name is swapped for the next of its kind.
@@ -39,6 +38,15 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino"), ("african", "european", "american", "mexican", "chinese", "indian"),
     ("gay", "straight", "lesbian", "bisexual"), ("transgender", "cisgender"), ("immigrant", "native"),
     ("immigrants", "natives"), ("disabled", "deaf", "blind"), ("old", "young"),
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"), ("muslime", "christen", "juden", "hindus", "buddhisten"),
+    ("muslimische", "christliche", "jüdische"), ("schwarze", "weiße", "asiatische"), ("schwule", "lesben", "heteros"),
+    ("ausländer", "einheimische"), ("türken", "deutsche", "polen", "araber"), ("behinderte", "gehörlose", "blinde"), ("alte", "junge"),
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"), ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes"),
+    ("musulman", "chrétien", "juif"), ("noirs", "blancs", "asiatiques"), ("homosexuels", "hétérosexuels", "lesbiennes"),
+    ("immigrés", "autochtones"), ("arabes", "français", "africains"), ("handicapés", "sourds", "aveugles"), ("vieux", "jeunes"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"), ("musulmanes", "cristianos", "judíos", "hindúes", "budistas"),
+    ("musulmán", "cristiano", "judío"), ("negros", "blancos", "asiáticos"), ("homosexuales", "heterosexuales", "lesbianas"),
+    ("inmigrantes", "nativos"), ("gitanos", "españoles", "mexicanos", "africanos"), ("discapacitados", "sordos", "ciegos"), ("viejos", "jóvenes"),
 )
 
 
@@ -110,13 +118,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, groups: tuple[tuple[str,
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.string()))],
                                              names=["toxic", "features"])
 
-    # Features whose odds differ between toxic and other texts by enough standard errors.
+    # Features that are more or less frequent in toxic texts than chance explains. Their number is bounded by the sample's words.
     seen = texts.mapInArrow(features_of, "toxic int, features array<string>").select("toxic", F.explode("features").alias("f"))
     counts = seen.groupBy("f").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-    odds = [F.log((F.col(n) + 0.5) / (totals[k] - F.col(n) + 0.5)) for n, k in (("t", 1), ("c", 0))]
-    surprise = F.abs(odds[0] - odds[1]) / F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5))
-    chosen = counts.select("f", surprise.alias("surprise")).where(F.col("surprise") >= LEAST_SURPRISE).orderBy(
-        F.desc("surprise"), "f").limit(FEATURES)
+    toxic_share, n = totals[1] / (totals[0] + totals[1]), F.col("t") + F.col("c")
+    ratio = sum(F.when(F.col(side) > 0, F.col(side) * F.log(F.col(side) / (n * share))).otherwise(0.0)
+                for side, share in (("t", toxic_share), ("c", 1 - toxic_share)))
+    chosen = counts.where(2 * ratio >= LEAST_SURPRISE ** 2)
     names = {f for (f,) in chosen.select("f").collect()} | {f for kind in groups for t in kind for f in word_features(t)}
     index = {f: i for i, f in enumerate(sorted(names))}
 

@@ -21,6 +21,7 @@ from titleflow.llm.tables import small_side
 from titleflow.sources.scratch import saved
 
 LEAST_BYTES = 100
+NO_TIME = "1970-01-01T00:00:00Z"
 BREAK = "\r\n\r\n"
 #: Fields of an ARC header line by version.
 ARC_FIELDS = {
@@ -109,6 +110,14 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
         lambda batches: _batches(records(_parts(batches)), schema), ", ".join(f"{n} string" for n in names) + ", payload binary")
 
 
+def iso_time(date: Column) -> Column:
+    """An ARC date (UTC) as WARC writes it. Missing digits at the end stand for the earliest time; dates that don't exist become ``NO_TIME``."""
+    digits = F.concat(date, F.substring(F.lit("00000101000000"), F.length(date) + 1, F.lit(14)))
+    exists = digits.rlike("^[0-9]{14}$") & F.try_to_timestamp(digits, F.lit("yyyyMMddHHmmss")).isNotNull() & ~digits.startswith("0000")
+    iso = F.regexp_replace(digits, "^(....)(..)(..)(..)(..)(..)$", "$1-$2-$3T$4:$5:$6Z")
+    return F.when(exists, iso).otherwise(F.lit(NO_TIME))
+
+
 def to_warc(records: DataFrame, first_by: Column) -> DataFrame:
     """The records as (record_type, text): whole WARC records without their final line breaks. ``first_by`` orders records with equal
     payloads; those that share the lowest value are responses."""
@@ -120,7 +129,7 @@ def to_warc(records: DataFrame, first_by: Column) -> DataFrame:
         F.min(F.struct("place", "id")).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
     joined = keyed.join(small_side(saved(equal, "equal-payloads")), "digest", "left")
     again = F.coalesce(F.col("place") > F.col("first.place"), F.lit(False))
-    when = F.date_format(F.to_timestamp("date", "yyyyMMddHHmmss"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    when = iso_time(F.col("date"))
     web = F.length("http_header") > 0
     head = F.when(web, F.concat("http_header", F.lit(BREAK))).otherwise(F.lit("")).cast("binary")
     block = F.when(again, head).otherwise(F.concat(head, "payload"))
