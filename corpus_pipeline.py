@@ -19,6 +19,7 @@ from titleflow.llm.language import predict_languages
 from titleflow.llm.near_duplicates import keep_one_of_each
 from titleflow.llm.packing import pack_documents
 from titleflow.llm.quality import clean_documents
+from titleflow.llm.samples import is_held_out
 from titleflow.llm.tables import small_side, table
 from titleflow.llm.tokens import tokenizer_json
 from titleflow.sources.scratch import saved
@@ -35,6 +36,9 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Without documents of known language there is nothing to judge by, and all stay."""
+    if not docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(F.col("doc_id"))).limit(1).count():
+        return docs
     unclear = predict_languages(docs).where(
         (F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE) | (F.col("agreement") < LEAST_AGREEMENT)
         | (F.col("shortfall") > MOST_SHORTFALL))
