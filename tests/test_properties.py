@@ -57,9 +57,9 @@ def test_cleaning_stays_in_the_jvm_and_filters_at_the_scan(spark, odd):
     assert "ReadSchema: struct<index:bigint,title:string,language:string>" in formatted
 
 
-def test_sequences_broadcast_the_capped_word_list(spark, odd):
+def test_sequences_need_no_shuffle_of_titles(spark, odd):
     plan = _plan(vocab_jobs.texts_to_sequences(spark, odd))
-    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
     assert "EvalPython" not in plan
 
 

@@ -10,6 +10,9 @@ word list, whose size is bounded by ``num_words``, as a broadcast.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,24 +73,45 @@ def top_words(vocab: DataFrame, num_words: int) -> DataFrame:
     return vocab.where(F.col("word_index") < num_words).select("word", "word_index")
 
 
-def _maybe_broadcast(df: DataFrame, bound: int) -> DataFrame:
-    return F.broadcast(df) if bound <= MAX_BROADCAST_WORDS else df
-
-
 def texts_to_sequences(rows: DataFrame, vocab: DataFrame, num_words: int,
                        key: str = "index", group: tuple[str, ...] = ()) -> DataFrame:
     """(key, *group, seq): the word indexes of each row's words in order,
     words unknown or with index >= num_words dropped; [] when none is left.
 
+    Every task holds the capped word list and looks the words up where the rows are, without a shuffle. A list of more than
+    ``MAX_BROADCAST_WORDS`` words is joined instead.
+    """
+    lookup = _looked_up if num_words <= MAX_BROADCAST_WORDS else _joined_up
+    return lookup(rows, top_words(vocab, num_words), [key, *group])
+
+
+def _looked_up(rows: DataFrame, capped: DataFrame, cols: list[str]) -> DataFrame:
+    """Sequences by a dictionary that every task holds."""
+    table = capped.toArrow()
+    shared = rows.sparkSession.sparkContext.broadcast(dict(zip(table["word"].to_pylist(), table["word_index"].to_pylist())))
+    listed = rows.select(*cols, words(F.col("title_clean")).alias("words"))
+
+    def look_up(batches):
+        index = shared.value.get
+        for batch in batches:
+            column = batch.column(len(cols))
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))])
+            found = np.fromiter((index(w, 0) for w in column.flatten().to_pylist()), np.int32)
+            kept = np.concatenate([[0], np.cumsum(found > 0)])
+            seq = pa.ListArray.from_arrays(pa.array(kept[ends], pa.int32()), pa.array(found[found > 0], pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(cols)], seq], names=[*cols, "seq"])
+
+    types = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in cols)
+    return listed.mapInArrow(look_up, f"{types}, seq array<int>")
+
+
+def _joined_up(rows: DataFrame, capped: DataFrame, cols: list[str]) -> DataFrame:
+    """Sequences by a join with a word list of any length.
+
     Rows are first collapsed to one per (key, *group, title_clean) with a copy
     count (rows equal in key are copies), the words are exploded and joined to
-    the capped word list, the indexes are regrouped per row, and the copies
-    are restored. One shuffle on the row key; the hot-key case (many copies)
-    is absorbed by the partial count.
-    """
-    cols = [key, *group]
+    the list, the indexes are regrouped per row, and the copies are restored."""
     distinct = rows.groupBy(*cols, "title_clean").agg(F.count(F.lit(1)).alias("__copies"))
-    capped = _maybe_broadcast(top_words(vocab, num_words), num_words)
     occ = distinct.select(*cols, "title_clean", "__copies",
                           F.posexplode_outer(words(F.col("title_clean"))).alias("pos", "word"))
     joined = occ.join(capped, "word", "left")

@@ -144,9 +144,13 @@ def load_embeddings(spark: SparkSession, base: str) -> DataFrame:
     return embeddings(spark, base)[0].select("word_index", "word", "vec", "matched")
 
 
-def training_set(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Each train / val row's sequence paired with its smoothed label by key."""
+def labelled_sequences(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Each train / val row's sequence with its smoothed label by key, repeats kept."""
     seqs, _, tok_path = tokenized(spark, base, root)
-    lab = spark.read.parquet(f"{tok_path}/labels").select("index", "split", "class_idx", "hot", "off")
-    joined = seqs.where(F.col("split") != "test").join(lab, ["index", "split"])
-    return joined.dropDuplicates(["index"]).select("index", "split", "seq", "class_idx", "hot", "off")
+    lab = spark.read.parquet(f"{tok_path}/labels").select("index", "split", "class_idx", "hot", "off").dropDuplicates(["index", "split"])
+    return seqs.where(F.col("split") != "test").join(lab, ["index", "split"]).select("index", "split", "seq", "class_idx", "hot", "off")
+
+
+def training_set(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Each train / val row's sequence paired with its smoothed label by key, repeats once."""
+    return labelled_sequences(spark, base, root).dropDuplicates(["index"])

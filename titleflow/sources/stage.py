@@ -45,6 +45,13 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def publish(spark: SparkSession, aside: str, path: str) -> None:
+    """Move a folder that this run wrote to its final place, where there must be none yet."""
+    fs, source = _fs(spark, aside)
+    if not fs.rename(source, _fs(spark, path)[1]):
+        raise FileExistsError(f"cannot move results to {path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath = _fs(spark, path)
     out = fs.create(jpath, True)

@@ -88,12 +88,21 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table of the title data set with its declared schema."""
+ROW_TABLES = ("train_titles", "test_titles", "model_scores", "reposts")
+"""Tables that grow with the data; the others are small."""
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one table of the title data set with its declared schema.
+
+    A growing table that lies in fewer parts than there are cores is dealt out to all of them if ``spread`` is set, so that cleaning doesn't
+    run in one task. Tables of many files are read as they lie. Results don't depend on it."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base, name))
+    rows = reader.parquet(table_path(base, name))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if spread and name in ROW_TABLES and rows.rdd.getNumPartitions() < cores else rows
 
 
 def arrived_table(spark: SparkSession, base: str, name: str) -> DataFrame:
