@@ -27,9 +27,9 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer: str) -> tuple[WordMemory, np.dtype]:
+def word_ids(tokenizer: str) -> tuple[WordMemory, np.dtype, list[bytes] | None]:
     """The ids of each word as little-endian bytes, two an id where that is enough, and their type. Kept between a
-    worker's tasks."""
+    worker's tasks. The last is None for a tokenizer that heeds case; else its special tokens in lower case, for only in these does case matter."""
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
@@ -48,12 +48,19 @@ def word_ids(tokenizer: str) -> tuple[WordMemory, np.dtype]:
             out += [ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return out
 
-    return WordMemory(encode), kind
+    special = [t.content.lower().encode() for t in model.get_added_tokens_decoder().values()]
+    same = model.encode("HELLO World", add_special_tokens=False).ids == model.encode("hello world", add_special_tokens=False).ids
+    return WordMemory(encode), kind, special if same else None
 
 
 def encode_texts(texts: list[str], tokenizer: str) -> Iterator[bytes]:
-    memory, _ = word_ids(tokenizer)
-    split = [END_MARKS.sub(rb" \1", t.encode("utf-8", "replace")).split() for t in texts]
+    memory, _, special = word_ids(tokenizer)
+
+    def plain(text: bytes) -> bytes:
+        low = text if special is None else text.lower()
+        return text if any(s in low for s in special or ()) else low
+
+    split = [END_MARKS.sub(rb" \1", plain(t.encode("utf-8", "replace"))).split() for t in texts]
     memory.learn({w for words in split for w in words})
     for words in split:
         yield b"".join(map(memory.__getitem__, words))
@@ -62,7 +69,7 @@ def encode_texts(texts: list[str], tokenizer: str) -> Iterator[bytes]:
 def token_rows(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """(doc_id, n, ids) per document: its token ids and ``end_id`` behind them. A null text has the latter only."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, kind = word_ids(tokenizer)
+        _, kind, _ = word_ids(tokenizer)
         end = np.array([end_id], dtype=kind).tobytes()
         for batch, texts in blocks(batches):
             ids = [x + end for x in encode_texts(texts, tokenizer)]

@@ -35,7 +35,7 @@ class WordMemory(dict):
     """What ``compute`` returns for a word. The first ``size`` words stay, as frequent words come early; others are
     kept for the block in hand only."""
 
-    def __init__(self, compute: Callable[[list], Iterable], size: int = 400_000):
+    def __init__(self, compute: Callable[[list], Iterable], size: int = 200_000):
         super().__init__()
         self.compute, self.size, self.passing = compute, size, []
 
