@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from titleflow.operators import evaluate, label_errors
+from titleflow.operators.own_metrics import Metric, Scored
+from titleflow.operators.own_metrics import own_metrics as score_rows
 from titleflow.plans.common import SMOOTHING, classes, table
 from titleflow.plans.sql_fragments import CLASSES as _CLASSES
 from titleflow.session import work_path
@@ -66,6 +69,59 @@ def metrics_by_segment(spark: SparkSession, base: str) -> DataFrame:
     return evaluate.metrics_by_segment(_evaluated(spark, base)[0])
 
 
+def _count_f1(s: Scored) -> np.ndarray:
+    """Rows, and the thresholded counts over all classes: those with a score come one by one, the others count alike."""
+    r = lambda x: np.round(np.clip(x, 0.0, 1.0))
+    y = np.where(s.class_idx == s.label[s.row], s.hot[s.row], s.off[s.row])
+    labelled = s.label >= 0
+    pos = np.where(labelled, r(s.hot), 0) + (s.classes - labelled) * r(s.off)
+    return np.array([len(s.label), r(y * s.p).sum(), pos.sum(), r(s.p).sum()])
+
+
+def _count_kappa(s: Scored) -> np.ndarray:
+    """Rows with a label by class, rows predicted by class, and rows predicted right."""
+    known = s.label >= 0
+    label, best = s.label[known], s.best()[known]
+    return np.concatenate([np.bincount(label, minlength=s.classes), np.bincount(best, minlength=s.classes), [(label == best).sum()]])
+
+
+def _finish_kappa(counts: np.ndarray) -> tuple[int, float]:
+    labelled, predicted = counts[:-1].reshape(2, -1)
+    n = int(labelled.sum())
+    if not n:
+        return 0, 0.0
+    agreed, chance = counts[-1] / n, float((labelled / n) @ (predicted / n))
+    return n, (agreed - chance) / (1 - chance) if chance < 1 else 0.0
+
+
+def _count_top_3(s: Scored) -> np.ndarray:
+    """Rows with a label, and those whose label is among the three likeliest classes, the smallest of equals first."""
+    n = len(s.label)
+    label, own = s.label[s.row], np.zeros(n)
+    is_own = s.class_idx == label
+    own[s.row[is_own]] = s.p[is_own]
+    smaller, p = s.class_idx < label, own[s.row]
+    ahead = np.bincount(s.row, (s.p > p) | ((s.p == p) & smaller & (p > 0)), n)
+    # With p 0, the smaller classes without a higher p come first too.
+    ahead += np.where(own == 0, s.label - np.bincount(s.row, smaller & (s.p > 0), n), 0)
+    known = s.label >= 0
+    return np.array([known.sum(), (ahead[known] < 3).sum()])
+
+
+F1 = Metric(_count_f1, np.add, lambda c: (int(c[0]), evaluate.f1_of(*c[1:])))
+KAPPA = Metric(_count_kappa, np.add, _finish_kappa)
+TOP_3 = Metric(_count_top_3, np.add, lambda c: (int(c[0]), c[1] / c[0] if c[0] else 0.0))
+
+
+def own_metrics(spark: SparkSession, base: str, metrics: dict[str, Metric] | None = None) -> DataFrame:
+    """(metric, rows, value) of the caller's metrics over all evaluated rows; by default F1, Cohen's kappa and how often the label is
+    among the three likeliest classes."""
+    cls = classes(spark, base)
+    rows = evaluate.labelled_rows(table(spark, base, "train_titles"), cls, SMOOTHING).join(
+        evaluate.scored_rows(table(spark, base, "model_scores"), cls), "index")
+    return score_rows(rows, cls.size, metrics or {"f1": F1, "kappa": KAPPA, "top3": TOP_3})
+
+
 def find_label_errors(spark: SparkSession, base: str) -> DataFrame:
     """Labels not marked reliable that the model's scores contradict, with the likelier category."""
     return label_errors.label_errors(table(spark, base, "train_titles"), table(spark, base, "model_scores"), classes(spark, base))
