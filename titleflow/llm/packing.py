@@ -30,7 +30,7 @@ CAPACITY = 4096
 STEP = 32
 """Lengths are counted in steps of so many tokens, rounded up."""
 END_ID = 2
-BLOCK_TOKENS = 8_000_000
+BLOCK_TOKENS = 4_000_000
 """Documents are packed in blocks of about so many tokens, which bounds a task's memory."""
 
 Piece = tuple[int, int, int]  # document's position in the block, start, length
