@@ -40,8 +40,8 @@ def word_ids(tokenizer: str) -> tuple[WordMemory, np.dtype, list[bytes] | None]:
 
     def encode(words: list[bytes]) -> list[bytes]:
         out = []
-        for at in range(0, len(words), 10_000):
-            part = words[at:at + 10_000]
+        for at in range(0, len(words), 1_000):
+            part = words[at:at + 1_000]
             found = model.encode([w.decode("utf-8", "replace") for w in part], is_pretokenized=True, add_special_tokens=False)
             ids, owner = np.array(found.ids, dtype=kind), np.array(found.word_ids, dtype=np.float64)
             ends = np.searchsorted(owner, np.arange(len(part) + 1))
