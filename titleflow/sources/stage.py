@@ -52,6 +52,17 @@ def publish(spark: SparkSession, aside: str, path: str) -> None:
         raise FileExistsError(f"cannot move results to {path}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders in ``path``; none if it doesn't exist."""
+    fs, jpath = _fs(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(jpath) if f.isDirectory()) if fs.exists(jpath) else []
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath = _fs(spark, path)
     out = fs.create(jpath, True)
