@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["train_titles", "test_titles", "model_scores", "fit_runs", "epoch_log", "landed_files",
-          "stop_lines", "vector_lines", "lemma_forms", "reposts", "model_stops", "vector_lines_300"]
+          "stop_lines", "vector_lines", "lemma_forms", "reposts", "model_stops", "vector_lines_300",
+          "preferences"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
@@ -27,6 +28,8 @@ def norm(v, places: int = 6):
         if math.isnan(v):
             return "NaN"
         return round(v, places) + 0.0
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, places) for x in v)
     if isinstance(v, dict):

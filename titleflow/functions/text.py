@@ -82,6 +82,7 @@ def _canonical_latin_folds() -> tuple[str, str]:
 
 
 LATIN_FOLD_FROM, LATIN_FOLD_TO = _canonical_latin_folds()
+_FOLDS = str.maketrans(dict(zip(LATIN_FOLD_FROM, LATIN_FOLD_TO, strict=True)) | dict(SPECIAL_FOLDS))
 
 
 def strip_comments(c: Column) -> Column:
@@ -105,6 +106,11 @@ def fold_accents(c: Column) -> Column:
     return out
 
 
+def fold_text(value: str) -> str:
+    """What `fold_accents` makes of a text, for functions that work on Python strings."""
+    return value.translate(_FOLDS)
+
+
 def title_tokens(title: Column) -> Column:
     """Folded tokens of a raw title, before stop-word blanking.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from titleflow.functions import text
 from titleflow.functions.text import words as _word_list
 from titleflow.operators import lemmas, similarity, titles
+from titleflow.operators.own_cleaner import clean_with
 from titleflow.plans.common import clean_test, clean_train, stops, table
 from titleflow.plans.sql_fragments import CLEAN_TEST as _CLEAN_TEST
 from titleflow.plans.sql_fragments import CLEAN_TRAIN as _CLEAN_TRAIN
@@ -303,3 +304,27 @@ CLEAN_LEMMATIZED_TITLES_SQL = (
     "FROM x LEFT JOIN s ON s.lang = x.lang AND s.word = x.token GROUP BY r) "
     "SELECT index, language, coalesce(title_clean, '') AS title_clean FROM t LEFT JOIN b USING (r)"
 )
+
+
+def keep_numbers(title: str) -> str | None:
+    """Lower-case letters and digits with single blanks between them, so that model numbers and sizes stay."""
+    kept = "".join(c if c.isalpha() or c in "0123456789" else " " for c in title.lower())
+    return " ".join(kept.split()) or None
+
+
+def keep_numbers_folded(title: str) -> str | None:
+    """The same without accents."""
+    kept = keep_numbers(title)
+    return kept and text.fold_text(kept)
+
+
+def own_cleaner(spark: SparkSession, base: str) -> DataFrame:
+    """Titles with their model numbers and sizes, which the built-in cleaning drops."""
+    return clean_with(table(spark, base, "train_titles"), {"spanish": keep_numbers, "portuguese": keep_numbers_folded})
+
+
+_WITH_NUMBERS = "trim(regexp_replace(lower(coalesce(title, '')), '[^\\p{L}0-9]+', ' ', 'g'))"
+OWN_CLEANER_SQL = f"""
+SELECT index, language, CASE language WHEN 'spanish' THEN {_WITH_NUMBERS} ELSE {_fold(_WITH_NUMBERS)} END AS title_clean
+FROM train_titles WHERE {_KEPT}
+"""
