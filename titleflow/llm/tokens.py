@@ -50,7 +50,7 @@ def word_ids(tokenizer: str) -> tuple[WordMemory, np.dtype, list[bytes] | None]:
 
     special = [t.content.lower().encode() for t in model.get_added_tokens_decoder().values()]
     same = model.encode("HELLO World", add_special_tokens=False).ids == model.encode("hello world", add_special_tokens=False).ids
-    return WordMemory(encode, 100_000), kind, special if same else None
+    return WordMemory(encode, 300_000), kind, special if same else None
 
 
 def encode_texts(texts: list[str], tokenizer: str) -> Iterator[bytes]:
