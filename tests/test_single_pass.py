@@ -19,6 +19,13 @@ def scored(spark):
     return rows, lambda: count.value
 
 
+def test_submission_scores_each_title_once(spark, sf001, scored, scratch, monkeypatch):
+    rows, count = scored
+    monkeypatch.setattr(model_jobs, "batch_predict", lambda *_: rows)
+    assert model_jobs.make_submission(spark, sf001, f"{scratch}/submission-once").count() == 50
+    assert count() == 50
+
+
 def test_network_submission_scores_each_title_once(spark, sf001, scored, scratch, monkeypatch):
     rows, count = scored
     monkeypatch.setattr(train_jobs, "network_predictions", lambda *_: rows)
