@@ -31,3 +31,10 @@ def test_network_submission_scores_each_title_once(spark, sf001, scored, scratch
     monkeypatch.setattr(train_jobs, "network_predictions", lambda *_: rows)
     assert train_jobs.network_submission(spark, sf001, f"{scratch}/network-submission-once").count() == 50
     assert count() == 50
+
+
+def test_class_balance_scores_each_title_once(spark, sf001, scored, monkeypatch):
+    rows, count = scored
+    monkeypatch.setattr(model_jobs, "batch_predict", lambda *_: rows)
+    assert sum(r["predicted_rows"] for r in model_jobs.class_balance_drift(spark, sf001).collect()) == 50
+    assert count() == 50
