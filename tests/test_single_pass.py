@@ -38,3 +38,8 @@ def test_class_balance_scores_each_title_once(spark, sf001, scored, monkeypatch)
     monkeypatch.setattr(model_jobs, "batch_predict", lambda *_: rows)
     assert sum(r["predicted_rows"] for r in model_jobs.class_balance_drift(spark, sf001).collect()) == 50
     assert count() == 50
+
+
+def test_centroids_clean_each_title_once(spark, sf001):
+    x, _, _ = model_jobs._pooled_and_labels(spark, sf001)
+    assert "regexp_replace" not in x._jdf.queryExecution().toString()
