@@ -2,6 +2,7 @@
 
 import pytest
 
+from titleflow.operators import model
 from titleflow.plans import model_jobs, train_jobs
 
 
@@ -43,3 +44,7 @@ def test_class_balance_scores_each_title_once(spark, sf001, scored, monkeypatch)
 def test_centroids_clean_each_title_once(spark, sf001):
     x, _, _ = model_jobs._pooled_and_labels(spark, sf001)
     assert "regexp_replace" not in x._jdf.queryExecution().toString()
+
+
+def test_scores_held_at_once_fit_a_cores_cache():
+    assert model.SCORE_ROWS * 1600 * 8 <= 512 * 1024
