@@ -2,7 +2,7 @@
 
 import pytest
 
-from titleflow.operators import model
+from titleflow.operators import model, vocab
 from titleflow.plans import model_jobs, train_jobs
 
 
@@ -48,3 +48,17 @@ def test_centroids_clean_each_title_once(spark, sf001):
 
 def test_scores_held_at_once_fit_a_cores_cache():
     assert model.SCORE_ROWS * 1600 * 8 <= 512 * 1024
+
+
+def test_words_are_counted_without_sorting_their_occurrences(spark):
+    least, most = -(1 << 63), (1 << 63) - 1
+    rows = spark.createDataFrame([(None, "b a"), (3, "a a"), (3, "x a"), (-5, "c a b"), (least, "d c"), (most, "e e")], "index long, title_clean string")
+    counts = vocab.word_counts(rows)
+    assert {tuple(r) for r in counts.collect()} == {("a", 5, None, 1), ("b", 2, None, 0), ("c", 2, least, 1), ("d", 1, least, 0), ("e", 2, most, 0), ("x", 1, 3, 0)}
+    assert "SortAggregate" not in counts._jdf.queryExecution().toString()
+
+
+def test_each_different_word_is_looked_up_once(spark):
+    rows = spark.createDataFrame([(1, "b a b"), (2, ""), (3, None), (4, "z a")], "index long, title_clean string").coalesce(1)
+    words = spark.createDataFrame([("a", 1), ("b", 2), ("c", 9)], "word string, word_index int")
+    assert [tuple(r) for r in vocab.texts_to_sequences(rows, words, 5).orderBy("index").collect()] == [(1, [2, 1, 2]), (2, []), (3, []), (4, [1])]
