@@ -3,7 +3,7 @@
 import pytest
 
 from titleflow.operators import model, vocab
-from titleflow.plans import model_jobs, train_jobs
+from titleflow.plans import model_jobs, prepare, train_jobs
 
 
 @pytest.fixture
@@ -62,3 +62,10 @@ def test_each_different_word_is_looked_up_once(spark):
     rows = spark.createDataFrame([(1, "b a b"), (2, ""), (3, None), (4, "z a")], "index long, title_clean string").coalesce(1)
     words = spark.createDataFrame([("a", 1), ("b", 2), ("c", 9)], "word string, word_index int")
     assert [tuple(r) for r in vocab.texts_to_sequences(rows, words, 5).orderBy("index").collect()] == [(1, [2, 1, 2]), (2, []), (3, []), (4, [1])]
+
+
+def test_vector_lines_are_read_once_for_a_finished_matrix(spark, sf001, monkeypatch):
+    matrix, report, path = prepare.embeddings(spark, sf001)
+    monkeypatch.setattr(prepare.vectors, "parse_word_vectors", None)
+    again, same, where = prepare.embeddings(spark, sf001)
+    assert (repr(same), same.per_file, where) == (repr(report), report.per_file, path) and again.count() == matrix.count()
